@@ -189,9 +189,16 @@ def json_variant(text: Column | str) -> Column:
 
 
 def is_json_object(text: Column | str) -> Column:
-    """True when the text is one JSON object."""
+    """True when the text is one complete JSON object (bare NaN / Infinity numbers allowed).
+
+    Tokenizes the whole text, so truncated objects are caught even where a lenient
+    reader would stop early and keep what it had read.
+    """
     t = col_of(text)
-    return F.coalesce(json_variant(t).isNotNull() & t.rlike(_OBJECT_START), F.lit(False))
+    non_finite = t.contains("NaN") | t.contains("Infinity")
+    strict = F.json_object_keys(t).isNotNull()
+    relaxed = non_finite & F.json_object_keys(F.regexp_replace(t, _NON_FINITE_TOKEN, "$1 0")).isNotNull()
+    return F.coalesce(strict | relaxed, F.lit(False))
 
 
 def strip_bom(text: Column | str) -> Column:

@@ -50,10 +50,11 @@ def read_landing_text(spark: SparkSession, path: str, *, multi_line: bool = Fals
 def parsed_record(line: Column | str = "line") -> Column:
     """The landed record under the fixed schema.
 
-    Permissive: a line that is not a JSON object gives nulls; a value of another
-    JSON type gives null in that field only; NaN literals stay NaN.
+    Permissive: a line that is not one complete JSON object gives null; a value of
+    another JSON type gives null in that field only; NaN literals stay NaN.
     """
-    return F.from_json(X.col_of(line), presets.LANDING_RECORD_SCHEMA)
+    text = X.col_of(line)
+    return F.when(X.is_json_object(text), F.from_json(text, presets.LANDING_RECORD_SCHEMA))
 
 
 def bronze_scan(lines: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def path_kinds(lines: DataFrame) -> DataFrame:
     containers = [X.json_kind("_v", p).alias(p) for p in presets.LANDING_CONTAINERS]
     return v.select(
         *lines.columns,
-        (F.col("_v").isNotNull() & F.col("line").rlike(r"^[ \t\r\n]*\{")).alias("is_object"),
+        X.is_json_object("line").alias("is_object"),
         F.struct(*kinds, *containers).alias("kinds"),
     )
 
