@@ -25,7 +25,6 @@ _HAS_OFFSET_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
 # Bare NaN / Infinity number tokens, which JSON parsers built on the strict grammar reject.
 _NON_FINITE_TOKEN = r"([\[:,]\s*)-?(?:NaN|Infinity)(?=\s*[,}\]])"
 _OBJECT_START = r"^[ \t\r\n]*\{"
-_NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
 def col_of(c: Column | str) -> Column:
@@ -201,27 +200,51 @@ def is_json_object(text: Column | str) -> Column:
     return F.coalesce(strict | relaxed, F.lit(False))
 
 
+def variant_is_object(variant: Column | str, text: Column | str) -> Column:
+    """True when `variant` (from `json_variant(text)`) parsed and the text is an object."""
+    return F.coalesce(col_of(variant).isNotNull() & col_of(text).rlike(_OBJECT_START), F.lit(False))
+
+
 def strip_bom(text: Column | str) -> Column:
     return F.regexp_replace(col_of(text), "^\ufeff", "")
 
 
+# Leading word of `schema_of_variant` -> JSON kind. A variant null has schema VOID.
+_SCHEMA_KINDS = (
+    ("STRING", "text"),
+    ("VOID", "null"),
+    ("BOOLEAN", "boolean"),
+    ("BIGINT", "number"),
+    ("INT", "number"),
+    ("SMALLINT", "number"),
+    ("TINYINT", "number"),
+    ("DOUBLE", "number"),
+    ("FLOAT", "number"),
+    ("DECIMAL", "number"),
+    ("OBJECT", "object"),
+    ("ARRAY", "array"),
+)
+
+
 def json_kind(variant: Column | str, path: str) -> Column:
     """Kind of the value at `path`: absent, null, text, number, boolean, object or array.
 
-    A path below a value that is not an object is absent.
+    A path below a value that is not an object is absent. One variant lookup and one
+    schema probe per path keep the generated code small when many paths are asked.
     """
-    v = F.variant_get(col_of(variant), f"$.{path}", "variant")
-    schema = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit("absent"))
-        .when(F.is_variant_null(v), F.lit("null"))
-        .when(schema == F.lit("STRING"), F.lit("text"))
-        .when(schema.isin(*_NUMBER_KINDS) | schema.startswith("DECIMAL"), F.lit("number"))
-        .when(schema == F.lit("BOOLEAN"), F.lit("boolean"))
-        .when(schema.startswith("OBJECT"), F.lit("object"))
-        .when(schema.startswith("ARRAY"), F.lit("array"))
-        .otherwise(F.lower(schema))
-    )
+    schema = F.schema_of_variant(F.variant_get(col_of(variant), f"$.{path}", "variant"))
+    word = F.coalesce(F.regexp_extract(schema, r"^[A-Z]+", 0), F.lit("ABSENT"))
+    return F.element_at(_kind_map(), word)
+
+
+def json_container_kind(variant: Column | str, path: str) -> Column:
+    """Like `json_kind`, but cheap for objects: a one-field struct probe instead of a schema walk."""
+    probe = F.try_variant_get(col_of(variant), f"$.{path}", "struct<_probe: variant>")
+    return F.when(probe.isNotNull(), F.lit("object")).otherwise(json_kind(variant, path))
+
+
+def _kind_map() -> Column:
+    return F.create_map(*(F.lit(x) for pair in (*_SCHEMA_KINDS, ("ABSENT", "absent")) for x in pair))
 
 
 def null_safe_join_condition(left, right, keys: Iterable[str]) -> Column:

@@ -72,51 +72,97 @@ def bronze_scan(lines: DataFrame) -> DataFrame:
     )
 
 
-def path_kinds(lines: DataFrame) -> DataFrame:
-    """Per line: whether it is one JSON object, and the kind found at each landing path."""
+def kind_column(path: str) -> str:
+    return f"kind:{path}"
+
+
+def path_kinds(lines: DataFrame, *, containers: bool = False) -> DataFrame:
+    """Per line: whether it is one JSON object, and the kind found at each landing path.
+
+    Each kind is its own column, so later expressions that test one kind several
+    times reuse it instead of re-deriving it from the parsed line. With `containers`,
+    the kinds of the objects on the way to the leaves are added too.
+    """
     v = lines.select("*", X.json_variant("line").alias("_v"))
-    kinds = [X.json_kind("_v", p).alias(p) for p, _ in presets.LANDING_PATHS]
-    containers = [X.json_kind("_v", p).alias(p) for p in presets.LANDING_CONTAINERS]
+    objects = list(presets.LANDING_CONTAINERS) if containers else []
     return v.select(
         *lines.columns,
-        X.is_json_object("line").alias("is_object"),
-        F.struct(*kinds, *containers).alias("kinds"),
+        "_v",
+        X.variant_is_object("_v", "line").alias("is_object"),
+        *(X.json_kind("_v", p).alias(kind_column(p)) for p, _ in presets.LANDING_PATHS),
+        *(X.json_container_kind("_v", p).alias(kind_column(p)) for p in objects),
     )
 
 
-def _drift_problem(kinds: Column) -> Column:
-    """First drift problem of a JSON-object line, or null."""
-    expr = None
-    checks: list[tuple[Column, Column]] = []
+def _kind(p: str) -> Column:
+    return F.col(f"`{kind_column(p)}`")
+
+
+_ANY_KIND = ("text", "number", "boolean", "object", "array")
+
+
+def _drift_checks() -> list[tuple[str, tuple[str, ...], str]]:
+    """(path, kinds allowed there, message prefix), in the order problems are reported."""
+    checks = []
     for p in presets.REQUIRED_LANDING_PATHS:
-        k = kinds[p]
-        checks.append((k == "absent", F.lit(f"required path {p} is absent")))
-        checks.append((k == "null", F.lit(f"required path {p} is null")))
+        checks.append((p, _ANY_KIND, f"required path {p} is "))
     for p in presets.LANDING_CONTAINERS:
-        k = kinds[p]
-        checks.append((~k.isin("absent", "null", "object"), F.concat(F.lit(f"{p} holds "), k)))
+        checks.append((p, ("absent", "null", "object"), f"{p} holds "))
     for p, want in presets.LANDING_PATHS:
-        k = kinds[p]
-        checks.append((~k.isin("absent", "null", want), F.concat(F.lit(f"{p} holds "), k, F.lit(f", not {want}"))))
-    for cond, msg in checks:
-        expr = F.when(cond, msg) if expr is None else expr.when(cond, msg)
-    return expr
+        checks.append((p, ("absent", "null", want), f"{p} holds "))
+    return checks
+
+
+def _drift_problem() -> Column:
+    """First drift problem of a JSON-object line, or null.
+
+    A plain boolean test decides whether a line drifts at all; only drifting lines
+    walk the check array (a higher-order function) to name their first problem.
+    """
+    checks = _drift_checks()
+    drifts = F.lit(False)
+    for p, allowed, _ in checks:
+        drifts = drifts | ~_kind(p).isin(*allowed)
+    arr = F.array(
+        *(
+            F.struct(
+                _kind(p).alias("kind"),
+                F.array(*(F.lit(a) for a in allowed)).alias("allowed"),
+                F.lit(prefix).alias("prefix"),
+            )
+            for p, allowed, prefix in checks
+        )
+    )
+    messages = F.transform(
+        arr, lambda c: F.when(~F.array_contains(c["allowed"], c["kind"]), F.concat(c["prefix"], c["kind"]))
+    )
+    return F.when(drifts, F.get(F.filter(messages, lambda m: m.isNotNull()), 0))
+
+
+def _problem() -> Column:
+    return F.when(~F.col("is_object"), F.lit("not one JSON object")).otherwise(_drift_problem())
 
 
 def drift_findings(lines: DataFrame) -> DataFrame:
-    """Lines that break the landing schema, with the first problem of each."""
-    k = path_kinds(lines)
-    problem = F.when(~F.col("is_object"), F.lit("not one JSON object")).otherwise(_drift_problem(F.col("kinds")))
-    return k.select("line_id", problem.alias("problem")).where(F.col("problem").isNotNull())
+    """Lines that break the landing schema, with the first problem of each.
+
+    A filter on the computed problem would be pushed below the projection and
+    evaluate it twice; exploding a compacted one-element array keeps it to once.
+    """
+    k = path_kinds(lines, containers=True)
+    return k.select("line_id", F.explode(F.array_compact(F.array(_problem()))).alias("problem"))
 
 
 def bronze_scan_strict(lines: DataFrame) -> DataFrame:
     """Like `bronze_scan`, but schema drift raises `SchemaDriftError` naming the first line.
 
-    The check is one distributed aggregation (the smallest offending line_id); the
-    scan itself is returned lazily once no line offends.
+    The check is one distributed aggregation (the smallest offending line_id and its
+    problem); the scan itself is returned lazily once no line offends.
     """
-    first = drift_findings(lines).agg(F.min_by(F.struct("line_id", "problem"), "line_id").alias("f")).first()
+    judged = path_kinds(lines, containers=True).select("line_id", _problem().alias("problem"))
+    first = judged.agg(
+        F.min_by(F.struct("line_id", "problem"), F.when(F.col("problem").isNotNull(), F.col("line_id"))).alias("f")
+    ).first()
     if first is not None and first["f"] is not None:
         raise SchemaDriftError(first["f"]["line_id"], first["f"]["problem"])
     return bronze_scan(lines)
@@ -127,7 +173,7 @@ def bronze_drift_report(lines: DataFrame) -> DataFrame:
     k = path_kinds(lines).where("is_object")
     aggs = [F.count(F.lit(1)).alias("json_lines")]
     for i, (p, want) in enumerate(presets.LANDING_PATHS):
-        kind = F.col("kinds")[p]
+        kind = _kind(p)
         aggs += [
             F.count_if(kind == "absent").alias(f"a{i}"),
             F.count_if(kind == "null").alias(f"n{i}"),
@@ -152,42 +198,34 @@ def bronze_drift_report(lines: DataFrame) -> DataFrame:
 QUARANTINE_REASONS = ("not_json", "missing_city", "missing_country", "bad_time", "bad_temperature")
 
 
-def quarantine_reason(lines: DataFrame) -> DataFrame:
-    """Each line with the first reason it cannot become a Silver reading (null if it can)."""
-    k = path_kinds(lines)
-    rec = k.select("*", parsed_record().alias("_r"))
-    kinds = F.col("kinds")
-    instant = X.parse_instant(F.col("_r.ingested_at"))
-    reason = (
+def quarantine_reason() -> Column:
+    """On `path_kinds` output: the first reason a line cannot become a Silver reading, or null.
+
+    Texts are read from the parsed variant only where their kind is text, so one
+    parse of the line serves every test.
+    """
+    city = F.variant_get(F.col("_v"), "$.city", "string")
+    country = F.variant_get(F.col("_v"), "$.country", "string")
+    stamp = F.variant_get(F.col("_v"), "$.ingested_at", "string")
+    return (
         F.when(~F.col("is_object"), F.lit("not_json"))
-        .when((kinds["city"] != "text") | X.is_blank(F.col("_r.city")), F.lit("missing_city"))
-        .when((kinds["country"] != "text") | X.is_blank(F.col("_r.country")), F.lit("missing_country"))
-        .when((kinds["ingested_at"] != "text") | instant.isNull(), F.lit("bad_time"))
-        .when(kinds["weather_raw.current.temperature_2m"] != "number", F.lit("bad_temperature"))
+        .when((_kind("city") != "text") | X.is_blank(city), F.lit("missing_city"))
+        .when((_kind("country") != "text") | X.is_blank(country), F.lit("missing_country"))
+        .when((_kind("ingested_at") != "text") | X.parse_instant(stamp).isNull(), F.lit("bad_time"))
+        .when(_kind("weather_raw.current.temperature_2m") != "number", F.lit("bad_temperature"))
     )
-    return rec.select(*lines.columns, reason.alias("reason"))
 
 
 def bronze_quarantine(lines: DataFrame) -> DataFrame:
     """Landing lines that cannot become a Silver reading, with the first failing test."""
-    return (
-        quarantine_reason(lines)
-        .where(F.col("reason").isNotNull())
-        .select("line_id", "file_path", "landed_at", "reason", "line")
-    )
+    reason = F.explode(F.array_compact(F.array(quarantine_reason())))
+    return path_kinds(lines).select("line_id", "file_path", "landed_at", reason.alias("reason"), "line")
 
 
 def split_quarantine(lines: DataFrame, quarantine_path: str, fmt: str = "parquet") -> DataFrame:
     """Append quarantined lines to a side table; return the lines that continue."""
-    judged = quarantine_reason(lines)
-    (
-        judged.where(F.col("reason").isNotNull())
-        .select("line_id", "file_path", "landed_at", "reason", "line")
-        .write.format(fmt)
-        .mode("append")
-        .save(quarantine_path)
-    )
-    return judged.where(F.col("reason").isNull()).select(*lines.columns)
+    bronze_quarantine(lines).write.format(fmt).mode("append").save(quarantine_path)
+    return path_kinds(lines).where(quarantine_reason().isNull()).select(*lines.columns)
 
 
 # ---------------------------------------------------------------- writing

@@ -77,6 +77,23 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def move(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a file or folder within one file system (creates the target's parent)."""
+    _rename(spark, src, dst)
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of the data files directly in a folder (no `_` or `.` files)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [
+        str(st.getPath().toString())
+        for st in fs.listStatus(p)
+        if st.isFile() and not st.getPath().getName().startswith(("_", "."))
+    ]
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
