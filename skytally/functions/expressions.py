@@ -247,6 +247,16 @@ def _kind_map() -> Column:
     return F.create_map(*(F.lit(x) for pair in (*_SCHEMA_KINDS, ("ABSENT", "absent")) for x in pair))
 
 
+def behind_generate(df):
+    """The same rows, produced by a generator so that later filters stay above it.
+
+    Spark pushes a filter below a projection by inlining the projected expressions;
+    for an expensive projection (a JSON parse) that evaluates it twice. A filter on a
+    generator's output is not pushed, so the projection runs once per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*(F.col(f"`{c}`") for c in df.columns)))))
+
+
 def null_safe_join_condition(left, right, keys: Iterable[str]) -> Column:
     cond = None
     for k in keys:

@@ -112,11 +112,13 @@ def offset_date_mismatch(lines: DataFrame) -> DataFrame:
     rec = lines.select("line_id", parsed_record().alias("_r"))
     text = F.col("_r.ingested_at")
     instant = X.parse_instant(text)
-    dated = rec.select(
-        "line_id",
-        text.alias("ingested_at_text"),
-        X.written_date(text, instant).alias("text_date"),
-        X.utc_date(instant).alias("utc_date"),
+    dated = X.behind_generate(
+        rec.select(
+            "line_id",
+            text.alias("ingested_at_text"),
+            X.written_date(text, instant).alias("text_date"),
+            X.utc_date(instant).alias("utc_date"),
+        )
     )
     return dated.where(F.col("utc_date").isNotNull() & (F.col("text_date") != F.col("utc_date")))
 

@@ -26,7 +26,7 @@ def silver_flatten(lines: DataFrame, measure_paths: Sequence[tuple[str, str]] =
     rec = lines.select("line_id", "landed_at", parsed_record().alias("r"))
     stamp = F.col("r.ingested_at")
     instant = X.parse_instant(stamp)
-    return rec.select(
+    flat = rec.select(
         "line_id",
         "landed_at",
         F.col("r.city").alias("city"),
@@ -37,6 +37,7 @@ def silver_flatten(lines: DataFrame, measure_paths: Sequence[tuple[str, str]] =
         X.written_date(stamp, instant).alias("ingestion_date"),
         *(F.col(f"r.{path}").alias(name) for name, path in measure_paths),
     )
+    return X.behind_generate(flat)
 
 
 def silver_clean(flat: DataFrame, required: str = "temperature_c") -> DataFrame:

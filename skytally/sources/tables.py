@@ -161,26 +161,23 @@ def replace_partitions(
     """Replace exactly the given partitions of a table with the rows of `df` for them.
 
     Partitions outside `values` are untouched; a listed partition without new rows
-    ends up empty. Rows of `df` outside `values` are rejected.
+    ends up empty. Rows of `df` outside `values` are rejected (checked on the staged
+    folders, so no extra pass over the data).
     """
     spark = df.sparkSession
     wanted = {str(v) for v in values if v is not None}
-    with_null = any(v is None for v in values)
-    part = F.col(partition_col)
-    allowed = part.cast("string").isin(*wanted) if wanted else F.lit(False)
-    if with_null:
-        allowed = allowed | part.isNull()
-    if df.where(~F.coalesce(allowed, F.lit(False))).limit(1).count():
-        raise ValueError(f"rows outside the partitions being replaced in {partition_col}")
+    names = {f"{partition_col}={v}" for v in wanted}
+    if any(v is None for v in values):
+        names.add(f"{partition_col}={NULL_PARTITION}")
     tag = uuid.uuid4().hex[:12]
     base = path.rstrip("/")
     staging = f"{base}.__staging-{tag}"
     _writer(df, fmt, [partition_col]).mode("errorifexists").save(staging)
+    stray = [d for d in list_dirs(spark, staging) if d not in names]
+    if stray:
+        raise ValueError(f"rows outside the partitions being replaced: {sorted(stray)[:5]}")
     kept = f"{base}.__replaced-{tag}"
-    names = [f"{partition_col}={v}" for v in sorted(wanted)]
-    if with_null:
-        names.append(f"{partition_col}={NULL_PARTITION}")
-    for name in names:
+    for name in sorted(names):
         if path_exists(spark, f"{base}/{name}"):
             _rename(spark, f"{base}/{name}", f"{kept}/{name}")
         if path_exists(spark, f"{staging}/{name}"):
@@ -268,9 +265,10 @@ def silver_merge(
     the checkpoint directory, so later use does not re-read the grown table).
     """
     spark = batch.sparkSession
-    rows = batch.select(*presets.SILVER_COLUMNS)
-    target = read_silver(spark, silver_path, fmt=fmt) if path_exists(spark, silver_path) else None
     scratch_root(spark)
+    # The batch is read twice (its days, then the anti-join): materialize it once.
+    rows = batch.select(*presets.SILVER_COLUMNS).checkpoint(eager=True)
+    target = read_silver(spark, silver_path, fmt=fmt) if path_exists(spark, silver_path) else None
     inserted = new_readings(rows, target, keys, prune=prune).checkpoint(eager=True)
     write_silver(inserted, silver_path, fmt=fmt, mode="append")
     return inserted
