@@ -256,6 +256,7 @@ def silver_merge(
     fmt: str = "parquet",
     keys: Sequence[str] = presets.READING_KEY,
     prune: bool = True,
+    materialized: bool = False,
 ) -> DataFrame:
     """Insert-only merge of a batch of Silver rows into the Silver table on the reading key.
 
@@ -266,8 +267,11 @@ def silver_merge(
     """
     spark = batch.sparkSession
     scratch_root(spark)
-    # The batch is read twice (its days, then the anti-join): materialize it once.
-    rows = batch.select(*presets.SILVER_COLUMNS).checkpoint(eager=True)
+    # The batch is read twice (its days, then the anti-join): materialize it once,
+    # unless the caller already did (`materialized`).
+    rows = batch.select(*presets.SILVER_COLUMNS)
+    if not materialized:
+        rows = rows.checkpoint(eager=True)
     target = read_silver(spark, silver_path, fmt=fmt) if path_exists(spark, silver_path) else None
     inserted = new_readings(rows, target, keys, prune=prune).checkpoint(eager=True)
     write_silver(inserted, silver_path, fmt=fmt, mode="append")

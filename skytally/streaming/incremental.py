@@ -67,7 +67,7 @@ class IncrementalRefresh:
     def merge(self, batch: DataFrame) -> DataFrame:
         """Steps 1 and 2: the batch's Silver rows, and the ones inserted."""
         rows = R.silver_rows(batch).checkpoint(eager=True)
-        TB.silver_merge(rows, self.silver_path, fmt=self.fmt)
+        TB.silver_merge(rows, self.silver_path, fmt=self.fmt, materialized=True)
         return rows
 
     def refresh(self, rows: DataFrame) -> None:
