@@ -177,7 +177,7 @@ CONDITIONS_SCHEMA = T.StructType(
         T.StructField("extreme_weather_flag", T.BooleanType()),
     ]
 )
-_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""'}
+_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": ""}
 
 
 def export_csv(summary: DataFrame, path: str, *, single_file: bool = False) -> None:
@@ -190,8 +190,21 @@ def export_csv(summary: DataFrame, path: str, *, single_file: bool = False) -> N
     out.write.options(**_CSV_OPTIONS).mode("errorifexists").csv(path)
 
 
+# Read-side stand-in for a quoted empty field, so that it reads back as '' and not as null.
+_EMPTY_MARK = "\u0000"
+
+
 def read_conditions_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(CONDITIONS_SCHEMA).options(multiLine="true", **_CSV_OPTIONS).csv(path)
+    """Read CSV written by `export_csv`: empty fields are null, quoted empty fields are ''."""
+    raw = spark.read.schema(CONDITIONS_SCHEMA).options(multiLine="true", emptyValue=_EMPTY_MARK, **_CSV_OPTIONS).csv(path)
+    return raw.select(
+        *(
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in CONDITIONS_SCHEMA.fields
+        )
+    )
 
 
 # ---------------------------------------------------------------- offline demo
