@@ -67,6 +67,16 @@ def silver_transform(lines: DataFrame) -> DataFrame:
     return earliest_landed(silver_clean(silver_flatten(lines)))
 
 
+def reading_keys(lines: DataFrame) -> DataFrame:
+    """The distinct reading keys `(city, ingested_at)` of the Silver transform.
+
+    `silver_transform` keeps exactly one row per key of the cleaned lines, so questions
+    about which readings exist (not their values) need only this narrow distinct,
+    which skips carrying every column through the survivor choice.
+    """
+    return silver_clean(silver_flatten(lines)).select(*presets.READING_KEY).distinct()
+
+
 def silver_rows(lines: DataFrame) -> DataFrame:
     """`silver_transform` restricted to the 13 Silver columns."""
     return silver_transform(lines).select(*presets.SILVER_COLUMNS)

@@ -305,19 +305,19 @@ def reading_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def city_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.city_freshness(R.silver_transform(_lines(spark, tables_dir)), RUN_CLOCK)
+    return D.city_freshness(R.reading_keys(_lines(spark, tables_dir)), RUN_CLOCK)
 
 
 def hourly_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.hourly_coverage(R.silver_transform(_lines(spark, tables_dir)))
+    return D.hourly_coverage(R.reading_keys(_lines(spark, tables_dir)))
 
 
 def reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.reading_gaps(R.silver_transform(_lines(spark, tables_dir)))
+    return D.reading_gaps(R.reading_keys(_lines(spark, tables_dir)))
 
 
 def city_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.city_name_variants(R.silver_transform(_lines(spark, tables_dir)))
+    return D.city_name_variants(R.reading_keys(_lines(spark, tables_dir)))
 
 
 # ---------------------------------------------------------------- locations and recordings
