@@ -153,10 +153,13 @@ def silver_backfill(batch: DataFrame, silver_path: str, start: str, end: str, *,
 def merge_twice(batch: DataFrame, silver_path: str, *, fmt: str = "parquet") -> DataFrame:
     """Merge the same batch twice; one row per attempt with the row counts around it."""
     spark = batch.sparkSession
+    TB.scratch_root(spark)
+    # Both attempts merge the very same rows: materialize them once.
+    same = batch.select(*presets.SILVER_COLUMNS).checkpoint(eager=True)
     rows = []
     for attempt in (1, 2):
         before = TB.read_silver(spark, silver_path, fmt=fmt).count()
-        inserted = TB.silver_merge(batch, silver_path, fmt=fmt).count()
+        inserted = TB.silver_merge(same, silver_path, fmt=fmt, materialized=True).count()
         rows.append((attempt, before, inserted, before + inserted))
     return spark.createDataFrame(rows, "attempt int, rows_before bigint, rows_inserted bigint, rows_after bigint")
 
