@@ -116,10 +116,16 @@ def count_data_files(spark: SparkSession, path: str) -> int:
 
 
 def _writer(df: DataFrame, fmt: str, partition_by: Sequence[str] | None):
-    w = df.write.format(fmt)
+    """A writer for `df`, partitioned by `partition_by`.
+
+    Partitioned writes are rebalanced on the partition columns first: rows of one
+    partition meet in few tasks (few files per partition), and adaptive execution
+    splits a partition too large for one task and merges small ones.
+    """
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    return w
+        df = df.hint("rebalance", *partition_by)
+        return df.write.format(fmt).partitionBy(*partition_by)
+    return df.write.format(fmt)
 
 
 def table_append(df: DataFrame, path: str, *, fmt: str = "parquet", partition_by: Sequence[str] | None = None) -> None:
@@ -173,15 +179,21 @@ def replace_partitions(
     base = path.rstrip("/")
     staging = f"{base}.__staging-{tag}"
     _writer(df, fmt, [partition_col]).mode("errorifexists").save(staging)
-    stray = [d for d in list_dirs(spark, staging) if d not in names]
+    staged = set(list_dirs(spark, staging))
+    stray = sorted(staged - names)
     if stray:
-        raise ValueError(f"rows outside the partitions being replaced: {sorted(stray)[:5]}")
+        raise ValueError(f"rows outside the partitions being replaced: {stray[:5]}")
+    current = set(list_dirs(spark, base))
     kept = f"{base}.__replaced-{tag}"
+    fs, _ = _fs(spark, base)
+    jvm = spark.sparkContext._jvm
+    if current & names:
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(kept))
     for name in sorted(names):
-        if path_exists(spark, f"{base}/{name}"):
-            _rename(spark, f"{base}/{name}", f"{kept}/{name}")
-        if path_exists(spark, f"{staging}/{name}"):
-            _rename(spark, f"{staging}/{name}", f"{base}/{name}")
+        if name in current and not fs.rename(jvm.org.apache.hadoop.fs.Path(f"{base}/{name}"), jvm.org.apache.hadoop.fs.Path(f"{kept}/{name}")):
+            raise OSError(f"could not move {base}/{name} aside")
+        if name in staged and not fs.rename(jvm.org.apache.hadoop.fs.Path(f"{staging}/{name}"), jvm.org.apache.hadoop.fs.Path(f"{base}/{name}")):
+            raise OSError(f"could not move {staging}/{name} into place")
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType, *, fmt: str = "parquet") -> DataFrame:
