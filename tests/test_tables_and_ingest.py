@@ -198,3 +198,21 @@ def test_gold_scan_reads_only_needed_columns(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<city:string,country:string,ingestion_date:date,temperature_c:double" in plan
     assert "latitude" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_location_yaml_is_read_and_fields_are_checked(spark, tmp_path):
+    good = tmp_path / "good"
+    good.mkdir()
+    # made-up locations
+    (good / "list.yaml").write_text(
+        "locations:\n"
+        "  - {name: Hill Top, country: HT, latitude: 10.5, longitude: -3}\n"
+        "  - {name: Lake, country: LK, latitude: -1, longitude: 2.25}\n"
+    )
+    got = LOC.location_table(LOC.read_location_yaml(spark, str(good))).collect()
+    assert sorted(r["slug"] for r in got) == ["hill_top", "lake"]
+    bad = tmp_path / "bad"
+    bad.mkdir()
+    (bad / "list.yaml").write_text("locations:\n  - {name: Lake, country: LK, latitude: 1}\n")
+    with pytest.raises(Exception, match="expected"):
+        LOC.read_location_yaml(spark, str(bad)).collect()
