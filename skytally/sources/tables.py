@@ -257,6 +257,8 @@ def new_readings(
     if target is None:
         return batch
     existing = _candidate_targets(target, batch, keys) if prune else target.select(*keys)
+    # Stored copies of one key collapse map-side, so a heavily repeated key costs one row.
+    existing = existing.distinct()
     cond = X.null_safe_join_condition(batch, existing, keys)
     return batch.join(existing, cond, "left_anti")
 
