@@ -247,10 +247,13 @@ def land_json_lines(records: DataFrame, path: str, *, line_col: str = "line", da
 
 
 def read_landed_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read back JSON-lines landed by `land_json_lines` (JSON-lines layout, stated explicitly)."""
+    """Read back JSON-lines landed by `land_json_lines`.
+
+    The layout is stated, not guessed: one record per line (`wholetext=False`).
+    """
     return (
         spark.read.option("basePath", path)
-        .text(path)
+        .text(path, wholetext=False)
         .select(F.col("value").alias("line"), F.col("run_date").cast("date").alias("run_date"))
     )
 
