@@ -216,3 +216,34 @@ def test_location_yaml_is_read_and_fields_are_checked(spark, tmp_path):
     (bad / "list.yaml").write_text("locations:\n  - {name: Lake, country: LK, latitude: 1}\n")
     with pytest.raises(Exception, match="expected"):
         LOC.read_location_yaml(spark, str(bad)).collect()
+
+
+def test_landing_is_append_only_and_keeps_null_and_unknown_fields(spark):
+    from skytally.sources import landing as L
+
+    out = TB.new_scratch_dir(spark, "landing-test")
+    t1 = dt.datetime(2025, 10, 1, 23, 59, tzinfo=UTC)
+    t2 = dt.datetime(2025, 10, 2, 0, 1, tzinfo=UTC)
+    lines = landed(spark, [(1, t1, record(country=None, collector={"host": "made-up"})), (2, t2, record()), (3, t2, "<html>")])
+    L.bronze_write(lines, out)
+    first_files = TB.count_data_files(spark, out)
+    L.bronze_write(lines, out)
+    assert TB.count_data_files(spark, out) == 2 * first_files
+    back = L.read_landed_json_lines(spark, out)
+    per_day = sorted((r["run_date"], r["n"]) for r in back.groupBy("run_date").agg(F.count(F.lit(1)).alias("n")).collect())
+    assert per_day == [(dt.date(2025, 10, 1), 2), (dt.date(2025, 10, 2), 2)]
+    texts = [json.loads(r["line"]) for r in back.collect()]
+    assert any("country" in t and t["country"] is None and t.get("collector") == {"host": "made-up"} for t in texts)
+
+
+def test_compaction_keeps_every_line_in_fewer_files_per_day(spark):
+    from skytally.sources import landing as L
+
+    t = dt.datetime(2025, 10, 1, 8, tzinfo=UTC)
+    rows = [(i, f"landing/2025-10-01/f{i % 5}.json", t, record(city=f"C{i}")) for i in range(40)]
+    lines = spark.createDataFrame(rows, presets.LANDING_LINES_SCHEMA)
+    out = TB.new_scratch_dir(spark, "compact-test")
+    L.bronze_compaction(lines, out)
+    back = L.read_compacted(spark, out)
+    assert sorted((r["line_id"], r["line"]) for r in back.collect()) == sorted((r[0], r[3]) for r in rows)
+    assert TB.count_data_files(spark, f"{out}/landed_date=2025-10-01") < 5
