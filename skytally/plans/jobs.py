@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import expressions as X
 from ..functions import presets
 from ..operators import diagnostics as D
 from ..operators import quality as Q
