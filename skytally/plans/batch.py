@@ -260,6 +260,25 @@ def ingest_run(accepted: DataFrame, exchanges: DataFrame, landing_path: str) ->
     return A.ingest_failures(outcomes), A.ingest_summary(outcomes)
 
 
+def live_ingest_run(
+    accepted: DataFrame,
+    landing_path: str,
+    run_id: int,
+    *,
+    transport: A.Transport = A.urllib_transport,
+    partitions: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Call both endpoints for every accepted location and land the successes.
+
+    The calls are materialized once in the checkpoint directory before anything reads
+    them, so a retried task or a second action never calls the endpoints again.
+    Returns the failure rows and the written/requested counts.
+    """
+    TB.scratch_root(accepted.sparkSession)
+    calls = A.fetch_live(accepted, run_id, transport=transport, partitions=partitions).checkpoint(eager=True)
+    return ingest_run(accepted, calls, landing_path)
+
+
 def hourly_cycle(
     spark: SparkSession,
     accepted: DataFrame,

@@ -247,3 +247,22 @@ def test_compaction_keeps_every_line_in_fewer_files_per_day(spark):
     back = L.read_compacted(spark, out)
     assert sorted((r["line_id"], r["line"]) for r in back.collect()) == sorted((r[0], r[3]) for r in rows)
     assert TB.count_data_files(spark, f"{out}/landed_date=2025-10-01") < 5
+
+
+def test_live_ingest_lands_successes_and_returns_failures(spark):
+    def fake_transport(url, timeout_s):
+        # made-up responses: one location's air-quality endpoint is down
+        if "air-quality" in url and "latitude=9" in url:
+            return None, 15001, None, "read timeout (made up)"
+        return 200, 5, json.dumps({"current": {"temperature_2m": 3.0, "us_aqi": 10}}), None
+
+    locs = LOC.location_table(
+        spark.createDataFrame([("Up", "AA", 1.0, 1.0), ("Down", "BB", 9.0, 9.0)], "name string, country string, latitude double, longitude double")
+    )
+    out = TB.new_scratch_dir(spark, "live-test")
+    failures, summary = B.live_ingest_run(locs, out, run_id=42, transport=fake_transport, partitions=2)
+    assert [(r["location_name"], r["reason"]) for r in failures.collect()] == [("Down", "air_timeout")]
+    s = summary.first()
+    assert (s["requested"], s["written"], s["failed"]) == (2, 1, 1)
+    landed_rows = A.read_envelopes(spark, out).collect()
+    assert [(r["run_id"], r["city"], r["country"]) for r in landed_rows] == [(42, "Up", "AA")]
