@@ -11,6 +11,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from skytally.functions import expressions as X
 from skytally.functions import presets
 from skytally.operators import quality as Q
 from skytally.operators import refine as R
@@ -103,7 +104,7 @@ def test_unknown_wind_makes_gold_flag_null_but_summary_false(spark):
 
 
 def test_rounding_is_exact_at_ties(spark):
-    # 0.1 + 0.2 + 0.2 + 0.15 ... in binary floating point; as decimals the mean is exactly 0.25
+    # as decimals the mean of these is exactly 0.25, a tie that rounds up; in binary it need not be
     rows = day_rows(spark, [0.1, 0.2, 0.3, 0.4], "humidity_pct")
     assert S.gold_daily(rows).first()["avg_humidity_pct"] == 0.3
     neg = day_rows(spark, [-0.04, -0.06], "humidity_pct")
@@ -291,3 +292,30 @@ def test_gold_does_not_depend_on_partitioning(spark):
     b = sorted(S.gold_daily(rows.repartition(5)).collect())
     assert a == b
     assert sum(r["reading_count"] for r in a) == rows.count()
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    lines = landed(
+        spark,
+        [
+            (1, T0, record(ts="2025-10-01T23:30:00")),
+            (2, T0, record(ts="2025-10-01T23:30:00-05:00")),
+            (3, T0, record(ts="2025-10-02T00:30:00Z")),
+        ],
+    )
+
+    def snapshot():
+        flat = R.silver_flatten(lines).select(
+            "line_id", F.unix_micros("ingested_at").alias("us"), "ingestion_date", X.utc_date("ingested_at").alias("d"),
+            X.utc_hour("ingested_at").alias("h"), X.iso_utc_text("ingested_at").alias("text"),
+        )
+        return sorted(map(tuple, flat.collect()))
+
+    before = snapshot()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        after = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
+    assert before[0][4] == 23 and before[1][3] == dt.date(2025, 10, 2)
