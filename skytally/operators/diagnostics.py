@@ -258,3 +258,18 @@ def stored_repeats(silver: DataFrame) -> DataFrame:
         (F.sum("_rows") - F.sum("_versions")).alias("exact_surplus"),
         F.count_if(F.col("_versions") >= 2).alias("conflicting_keys"),
     )
+
+
+def silver_partition_audit(silver: DataFrame) -> DataFrame:
+    """Per stored Silver day: rows, rows without a time, and rows whose day is more than one day
+    from the UTC date of their time.
+
+    The merge reads only partitions within a day of a batch's UTC dates; a row filed
+    further away would be missed by it, so this count should be zero.
+    """
+    gap = F.abs(F.datediff(F.col("ingestion_date"), X.utc_date("ingested_at")))
+    return silver.groupBy("ingestion_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("ingested_at").isNull()).alias("untimed_rows"),
+        F.count_if(gap > 1).alias("misfiled_rows"),
+    )

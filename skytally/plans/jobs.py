@@ -185,6 +185,10 @@ def silver_backfill_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TB.read_silver(spark, path)
 
 
+def silver_partition_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return D.silver_partition_audit(_silver(spark, tables_dir))
+
+
 def stored_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.stored_repeats(_silver(spark, tables_dir))
 
