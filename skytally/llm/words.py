@@ -10,9 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words that a worker remembers before it starts afresh; bounds its memory, not the result.
-MAX_WORDS = 700_000
+MAX_WORDS = 350_000
 #: Bytes of text handled at once.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
