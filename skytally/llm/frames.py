@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from skytally.sources.tables import scratch_root
 
@@ -11,3 +16,32 @@ def settle(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared checkpoint folder, so that later steps survive lost executors."""
     scratch_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+#: Bits of a sieve: 4 MB in all, whatever the number of ids.
+SIEVE_BITS = 1 << 25
+
+
+def sieve(ids: DataFrame, column: str) -> Callable[[Column], Column]:
+    """A test that is true for every id in `ids` and for few others.
+
+    It keeps rows that a join would drop out of the join's shuffle. Its size is fixed; with very
+    many ids it lets more rows through, which the join then drops.
+    """
+    place = F.pmod(F.xxhash64(column), F.lit(SIEVE_BITS))
+    words = (
+        ids.select(place.alias("at"))
+        .groupBy(F.expr("at div 64").alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, cast(at % 64 as int)))").alias("bits"))
+        .toArrow()
+    )
+    held = np.zeros(SIEVE_BITS // 64, dtype=np.uint64)
+    held[np.asarray(words["word"])] = np.asarray(words["bits"]).view(np.uint64)
+
+    def known(at: pa.Array) -> pa.Array:
+        at = np.asarray(at)
+        return pa.array((held[at >> 6] >> (at & 63).astype(np.uint64)) & np.uint64(1) == 1)
+
+    known.__annotations__ = {"at": pa.Array, "return": pa.Array}
+    test = F.arrow_udf(known, "boolean")
+    return lambda key: test(F.pmod(F.xxhash64(key), F.lit(SIEVE_BITS)))

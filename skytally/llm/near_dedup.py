@@ -7,11 +7,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.llm.components import components
-from skytally.llm.frames import settle
+from skytally.llm.frames import settle, sieve
 from skytally.llm.words import HashedWords, text_slices
 
 #: Two sets of this similarity miss every band with a probability of (1 - 0.8**4)**24, about 3 in a million.
@@ -23,9 +23,9 @@ MISS = 1e-6
 #: Buckets of at most so many sets compare all of them; larger ones go by leaders and rare shingles.
 SMALL = 24
 #: Bands in which large buckets compare their sets with a leader.
-LEADER_BANDS = 6
-#: Sets from which the order of shingles by frequency is estimated; the order decides speed, not results.
-ORDER_SETS = 3000
+LEADER_BANDS = 3
+#: Sets of a crowd whose common shingles make its centre; the centre decides speed, not results.
+CENTRE_SETS = 60
 
 _draw = np.random.default_rng(20240229)
 _A = _draw.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -118,7 +118,7 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Equal sets are merged first, so exact copies cost one comparison in all. MinHash bands put
     similar sets in one bucket. Small buckets compare their sets with each other. A large one, where
     that would be quadratic, compares them with a few leaders; what these leave apart is compared
-    only where two sets share one of their rarest shingles, which similar sets always do.
+    only where two sets differ from the centre of their crowd in the same shingles.
     """
     texts = _texts(docs, id_col, text_col)
 
@@ -178,14 +178,14 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             sets = [s.view(np.int64) for s in shingle_sets(batch.column("text"), words)]
             yield pa.record_batch([batch.column("id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
 
+    wanted = settle(held.select("id").distinct())
     sets = settle(
-        texts.join(held.select("id").distinct(), "id", "left_semi").mapInArrow(listed, "id long, shingles array<long>").dropDuplicates(["id"])
+        texts.filter(sieve(wanted, "id")(F.col("id"))).join(wanted, "id", "left_semi").mapInArrow(listed, "id long, shingles array<long>").dropDuplicates(["id"])
     )
     links = settle(_linked(within.unionByName(to_leader).distinct(), signatures, sets, percent))
-    crowded = large.select("id").distinct()
-    if not crowded.isEmpty():
-        apart = _rare_pairs(sets.join(crowded, "id", "left_semi"), components(links, "a", "b"), percent)
-        links = links.unionByName(settle(_linked(apart, signatures, sets, percent)))
+    if not large.isEmpty():
+        sure, apart = _crowd_links(sets, large, links, percent)
+        links = links.unionByName(sure).unionByName(settle(_linked(apart, signatures, sets, percent)))
     found = components(links, "a", "b").select(F.col("node").alias("first"), "component")
     return (
         members.join(found, "first", "left")
@@ -194,31 +194,62 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
 
 
-def _rare_pairs(sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets of different components that share one of their rarest shingles.
+def _crowd_links(sets: DataFrame, large: DataFrame, links: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Sure links, and pairs still to be verified, among the sets of large buckets.
 
-    Order all shingles alike, rare ones first. If two sets are similar enough, the first
-    size - ceil(size * percent / 100) + 1 shingles of both have one in common. Frequencies come
-    from a sample; shingles that it lacks count as rare, in the order of their hashes.
+    Sets that meet in large buckets form a crowd, and shingles that most of them hold its centre.
+    Let D(x) be the shingles in which x and the centre differ. Two sets differ in at most
+    |D(x)| + |D(y)| shingles, and in twice as many fewer as D(x) and D(y) share. With
+    excess(x) = (100 + percent) * |D(x)| - (100 - percent) * |x|, they are linked if and only if
+    2 * (100 + percent) * shared >= excess(x) + excess(y).
+
+    So where the sum is not above zero, the link is sure, and linking each set with the one of least
+    excess connects all of these. All other links need shared differences, at least one among the
+    first few when both lists are in one order. This finds them without comparing the crowd's pairs.
     """
-    sample = sets.orderBy(F.xxhash64("id")).limit(ORDER_SETS)
-    common = sample.select(F.explode("shingles").alias("s")).groupBy("s").count().filter("count > 2").orderBy(F.desc("count"), "s").limit(200_000).toPandas()
-    common = common.sort_values("s")
-    known, counts = common["s"].to_numpy(np.int64), common["count"].to_numpy(np.int64)
+    crowds = components(large.select("id", "leader").distinct(), "id", "leader").select(F.col("node").alias("id"), F.col("component").alias("crowd"))
+    crowded = settle(sets.join(crowds, "id"))
+    some = crowded.withColumn("place", F.row_number().over(Window.partitionBy("crowd").orderBy(F.xxhash64("id")))).filter(F.col("place") <= CENTRE_SETS)
+    sizes = some.groupBy("crowd").agg(F.count(F.lit(1)).alias("sets"))
+    centres = (
+        some.select("crowd", F.explode("shingles").alias("s")).groupBy("crowd", "s").count().join(sizes, "crowd")
+        .filter(2 * F.col("count") > F.col("sets")).groupBy("crowd").agg(F.collect_list("s").alias("centre"))
+    )
 
-    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                s = np.array(row["shingles"], np.int64)
-                at = np.minimum(np.searchsorted(known, s), max(0, len(known) - 1))
-                often = np.where(known[at] == s, counts[at], 0) if len(known) else np.zeros(len(s), np.int64)
-                first = np.lexsort((s, often))[: len(s) - -(-len(s) * percent // 100) + 1]
-                n = len(first)
-                yield pa.record_batch([s[first], np.full(n, row["id"]), np.full(n, len(s)), np.full(n, row["component"])], ["s", "id", "n", "component"])
-
-    labelled = sets.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    tokens = settle(labelled.select("id", "shingles", "component").mapInArrow(rarest, "s long, id long, n long, component long"))
-    met = tokens.groupBy("s").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most").select("s")
-    tokens = settle(tokens.join(met, "s"))
-    fits = (F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent) & (F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component"))
-    return tokens.alias("x").join(tokens.alias("y"), "s").filter(fits).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+            parts = []
+            for row in zip(*(batch.column(c) for c in ("id", "crowd", "shingles", "centre")), strict=True):
+                own, crowd = row[0].as_py(), row[1].as_py()
+                held = np.asarray(row[2].values)
+                centre = np.asarray(row[3].values) if row[3].is_valid else held[:0]
+                more, less = np.setdiff1d(held, centre, True), np.setdiff1d(centre, held, True)
+                n = len(more) + len(less)
+                excess = (100 + percent) * n - (100 - percent) * len(held)
+                # A partner differs in at least what it shares, and is larger by 100 / percent at most.
+                shared = max(1, -(-(excess - (100 - percent) * len(held) * 100 // percent) // (100 + percent)))
+                first = np.concatenate((more, less))[: max(0, n - shared + 1)]
+                k = len(first) + 1
+                rest = np.concatenate(([-1], n - np.arange(len(first))))
+                parts.append((np.full(k, own), np.full(k, crowd), np.concatenate(([0], first)), np.full(k, excess), rest))
+            if parts:
+                yield pa.record_batch([np.concatenate(c) for c in zip(*parts, strict=True)], ["id", "crowd", "s", "excess", "rest"])
+
+    found = settle(crowded.join(centres, "crowd", "left").mapInArrow(differences, "id long, crowd long, s long, excess long, rest long"))
+    whole = found.filter("rest < 0")
+    cores = whole.groupBy("crowd").agg(F.min_by("id", F.struct("excess", "id")).alias("core"), F.min("excess").alias("least"))
+    sure = settle(
+        whole.join(cores, "crowd").filter("excess + least <= 0 and id != core").select(F.least("id", "core").alias("a"), F.greatest("id", "core").alias("b"))
+    )
+    labels = components(links.unionByName(sure), "a", "b").withColumnRenamed("node", "id")
+    tokens = found.filter("rest > 0").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    met = tokens.groupBy("crowd", "s").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("crowd", "s")
+    tokens = settle(tokens.join(met, ["crowd", "s"]))
+    fits = (
+        (F.col("x.id") < F.col("y.id"))
+        & (F.col("x.component") != F.col("y.component"))
+        & (2 * (100 + percent) * F.least("x.rest", "y.rest") >= F.col("x.excess") + F.col("y.excess"))
+    )
+    same = (F.col("x.crowd") == F.col("y.crowd")) & (F.col("x.s") == F.col("y.s"))
+    apart = tokens.alias("x").join(tokens.alias("y"), same & fits).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    return sure, apart

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skytally.llm.frames import settle
-from skytally.llm.words import WordIds, joined_ids, text_slices
+from skytally.llm.words import MAX_WORDS, WordIds, joined_ids, text_slices
 
 CAPACITY = 2048
 #: Free tokens at which a sequence counts as nearly full and is emitted before the last round.
@@ -53,7 +53,7 @@ def word_ids(tokenizer_json: str) -> WordIds:
         raw = ids.tobytes()
         return [raw[4 * a : 4 * b] for a, b in zip([0, *(ends[:-1] + 1).tolist()], ends.tolist(), strict=True)]
 
-    pieces = WordIds(encode)
+    pieces = WordIds(encode, 2 * MAX_WORDS)
 
     def by_pieces(words: list[str]) -> list[bytes]:
         split = [_PIECES.findall(w.lower()) if _PLAIN.fullmatch(w) else [w] for w in words]

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.frames import settle
+from skytally.llm.frames import settle, sieve
 from skytally.llm.words import HashedWords, text_slices
 
 #: Words of the runs whose least hash marks where blocks are cut.
@@ -84,6 +84,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     whole = factors.filter("first < id").select("id", "start", "windows")
     torn = firsts.groupBy("anchor").agg(F.min("first").alias("least"), F.max("first").alias("most")).filter("least < most").select("anchor")
     ends = factors.filter("first = id").join(torn, "anchor").groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
+    ends = settle(ends)
 
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for held in batches for part in text_slices(held)):
@@ -99,7 +100,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 names=["id", "start", "one", "two"],
             )
 
-    single = settle(texts.join(ends, "id").mapInArrow(opened, "id long, start long, one long, two long"))
+    single = settle(texts.filter(sieve(ends, "id")(F.col("id"))).join(ends, "id").mapInArrow(opened, "id long, start long, one long, two long"))
     known = single.groupBy("one", "two").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last").drop("last")
     parts = single.join(known, ["one", "two"]).filter("first < id").select("id", "start", F.lit(1).cast("long").alias("windows"))
     return whole.unionByName(parts).withColumnRenamed("id", id_col)
@@ -114,7 +115,9 @@ def remove_repeats(
     and, if asked for, `kept_text`: the text with the removed passages cut out, other white space as
     it was. The columns `keep` stay beside them. What counts as repeated depends on the input alone, not on what other documents keep.
     """
-    spans = repeated_spans(docs, id_col, text_col, window=window).groupBy(id_col).agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
+    spans = repeated_spans(docs, id_col, text_col, window=window).withColumnRenamed(id_col, "id")
+    spans = settle(spans.groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("spans")))
+    touched = F.coalesce(sieve(spans, "id")(F.col("id")), F.lit(False))
     others = [F.col(c).alias(f"k{i}") for i, c in enumerate(keep)]
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), *others)
     names = ["id", *(f"k{i}" for i in range(len(keep)))]
@@ -143,7 +146,8 @@ def remove_repeats(
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))], names=names + _COLUMNS)
 
     schema = texts.drop("text").schema.add("n_words", "long").add("n_removed", "long").add("kept_sha256", "string").add("kept_text", "string")
-    found = texts.join(spans.withColumnRenamed(id_col, "id"), "id", "left").mapInArrow(cleaned, schema)
+    whole = texts.filter(~touched).withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    found = texts.filter(touched).join(spans, "id", "left").unionByName(whole).mapInArrow(cleaned, schema)
     results = _COLUMNS if with_text else _COLUMNS[:-1]
     return found.select(F.col("id").alias(id_col), *(F.col(f"k{i}").alias(c) for i, c in enumerate(keep)), *results)
 
