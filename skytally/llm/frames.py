@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,26 +20,37 @@ def settle(df: DataFrame) -> DataFrame:
 SIEVE_BITS = 1 << 25
 
 
-def sieve(ids: DataFrame, column: str) -> Callable[[Column], Column]:
-    """A test that is true for every id in `ids` and for few others.
+class Sieve:
+    """A test that is true for every id in a table and for few others.
 
     It keeps rows that a join would drop out of the join's shuffle. Its size is fixed; with very
     many ids it lets more rows through, which the join then drops.
     """
-    place = F.pmod(F.xxhash64(column), F.lit(SIEVE_BITS))
-    words = (
-        ids.select(place.alias("at"))
-        .groupBy(F.expr("at div 64").alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, cast(at % 64 as int)))").alias("bits"))
-        .toArrow()
-    )
-    held = np.zeros(SIEVE_BITS // 64, dtype=np.uint64)
-    held[np.asarray(words["word"])] = np.asarray(words["bits"]).view(np.uint64)
-
-    def known(at: pa.Array) -> pa.Array:
-        at = np.asarray(at)
-        return pa.array((held[at >> 6] >> (at & 63).astype(np.uint64)) & np.uint64(1) == 1)
-
-    known.__annotations__ = {"at": pa.Array, "return": pa.Array}
-    test = F.arrow_udf(known, "boolean")
-    return lambda key: test(F.pmod(F.xxhash64(key), F.lit(SIEVE_BITS)))
+
+    def __init__(self, ids: DataFrame, column: str):
+        words = (
+            ids.select(self.place(F.col(column)).alias("at"))
+            .groupBy(F.expr("at div 64").alias("word"))
+            .agg(F.expr("bit_or(shiftleft(1L, cast(at % 64 as int)))").alias("bits"))
+            .toArrow()
+        )
+        self.held = np.zeros(SIEVE_BITS // 64, dtype=np.uint64)
+        self.held[np.asarray(words["word"])] = np.asarray(words["bits"]).view(np.uint64)
+
+    @staticmethod
+    def place(key: Column) -> Column:
+        """Bit of an id, never null."""
+        return F.pmod(F.xxhash64(key), F.lit(SIEVE_BITS))
+
+    def known(self, places: pa.Array) -> np.ndarray:
+        """Whether the bits at these places are set, for use inside a task."""
+        at = np.asarray(places)
+        return (self.held[at >> 6] >> (at & 63).astype(np.uint64)) & np.uint64(1) == 1
+
+    def admits(self, key: Column) -> Column:
+        """The test as a column."""
+
+        def known(at: pa.Array) -> pa.Array:
+            return pa.array(self.known(at))
+
+        return F.arrow_udf(known, "boolean")(self.place(key))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.llm.components import components
-from skytally.llm.frames import settle, sieve
+from skytally.llm.frames import Sieve, settle
 from skytally.llm.words import HashedWords, text_slices
 
 #: Two sets of this similarity miss every band with a probability of (1 - 0.8**4)**24, about 3 in a million.
@@ -180,7 +180,7 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     wanted = settle(held.select("id").distinct())
     sets = settle(
-        texts.filter(sieve(wanted, "id")(F.col("id"))).join(wanted, "id", "left_semi").mapInArrow(listed, "id long, shingles array<long>").dropDuplicates(["id"])
+        texts.filter(Sieve(wanted, "id").admits(F.col("id"))).join(wanted, "id", "left_semi").mapInArrow(listed, "id long, shingles array<long>").dropDuplicates(["id"])
     )
     links = settle(_linked(within.unionByName(to_leader).distinct(), signatures, sets, percent))
     if not large.isEmpty():

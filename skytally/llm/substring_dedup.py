@@ -11,11 +11,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.frames import settle, sieve
+from skytally.llm.frames import Sieve, settle
 from skytally.llm.words import HashedWords, text_slices
 
 #: Words of the runs whose least hash marks where blocks are cut.
 ANCHOR_WORDS = 8
+#: Bytes of text whose words are hashed at once.
+HASHED_BYTES = 4 << 20
 
 
 def cut_blocks(words: HashedWords, window: int) -> tuple[np.ndarray, ...]:
@@ -64,7 +66,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).dropna()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in text_slices(whole)):
+        for batch in (part for whole in batches for part in text_slices(whole, most=HASHED_BYTES)):
             words = HashedWords(batch.column("text"))
             text, first, count, anchor = cut_blocks(words, window)
             ends = first + count + window - 1
@@ -87,7 +89,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ends = settle(ends)
 
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for held in batches for part in text_slices(held)):
+        for batch in (part for held in batches for part in text_slices(held, most=HASHED_BYTES)):
             words = HashedWords(batch.column("text"))
             spans = batch.column("spans")
             of = np.repeat(np.arange(batch.num_rows), np.diff(np.asarray(spans.offsets)))
@@ -100,7 +102,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 names=["id", "start", "one", "two"],
             )
 
-    single = settle(texts.filter(sieve(ends, "id")(F.col("id"))).join(ends, "id").mapInArrow(opened, "id long, start long, one long, two long"))
+    single = settle(texts.filter(Sieve(ends, "id").admits(F.col("id"))).join(ends, "id").mapInArrow(opened, "id long, start long, one long, two long"))
     known = single.groupBy("one", "two").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last").drop("last")
     parts = single.join(known, ["one", "two"]).filter("first < id").select("id", "start", F.lit(1).cast("long").alias("windows"))
     return whole.unionByName(parts).withColumnRenamed("id", id_col)
@@ -117,11 +119,14 @@ def remove_repeats(
     """
     spans = repeated_spans(docs, id_col, text_col, window=window).withColumnRenamed(id_col, "id")
     spans = settle(spans.groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("spans")))
-    touched = F.coalesce(sieve(spans, "id")(F.col("id")), F.lit(False))
+    touched = Sieve(spans, "id")
     others = [F.col(c).alias(f"k{i}") for i, c in enumerate(keep)]
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), *others)
     names = ["id", *(f"k{i}" for i in range(len(keep)))]
 
+    def untouched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from cleaned(b.filter(pa.array(~touched.known(b.column("place")))) for b in batches)
+
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for held in batches for part in text_slices(held)):
             out = []
@@ -146,8 +151,9 @@ def remove_repeats(
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))], names=names + _COLUMNS)
 
     schema = texts.drop("text").schema.add("n_words", "long").add("n_removed", "long").add("kept_sha256", "string").add("kept_text", "string")
-    whole = texts.filter(~touched).withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
-    found = texts.filter(touched).join(spans, "id", "left").unionByName(whole).mapInArrow(cleaned, schema)
+    none = F.lit(None).cast(spans.schema["spans"].dataType)
+    whole = texts.withColumns({"spans": none, "place": touched.place(F.col("id"))}).mapInArrow(untouched, schema)
+    found = texts.filter(touched.admits(F.col("id"))).join(spans, "id", "left").mapInArrow(cleaned, schema).unionByName(whole)
     results = _COLUMNS if with_text else _COLUMNS[:-1]
     return found.select(F.col("id").alias(id_col), *(F.col(f"k{i}").alias(c) for i, c in enumerate(keep)), *results)
 
