@@ -110,10 +110,10 @@ def estimate_prior(good: np.ndarray, web: np.ndarray) -> float:
     """Share of good texts among web texts, from scores of both that rise with quality.
 
     Above any threshold, the web's share of texts is at least the prior times that of good texts,
-    and equal where no bad text scores so high. So the least ratio, over thresholds that a fifth of
+    and equal where no bad text scores so high. So the least ratio, over thresholds that half of
     the good texts reach, estimates the prior.
     """
-    cuts = np.quantile(good, np.linspace(0.02, 0.8, 40))
+    cuts = np.quantile(good, np.linspace(0.02, 0.5, 25))
     ratios = [(web >= c).mean() / (good >= c).mean() for c in cuts]
     return float(np.clip(min(ratios), 0.05, 0.99))
 
