@@ -180,7 +180,14 @@ CONDITIONS_SCHEMA = T.StructType(
         T.StructField("extreme_weather_flag", T.BooleanType()),
     ]
 )
-_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": ""}
+_CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def export_csv(summary: DataFrame, path: str, *, single_file: bool = False) -> None:

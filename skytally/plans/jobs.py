@@ -207,15 +207,14 @@ def transform_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gated_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge, gate all of Silver with the default rules, publish Gold only when nothing blocks.
 
-    Returns the report; when it blocks, Gold is left as it was (here: not written).
+    Returns the report. Gold holds the summary of the earlier Silver before the run; when the gate
+    blocks, it stays so and the job ends with a `QualityGateError` that carries the report.
     """
     run = B.TablePaths.fresh(spark)
     B.seed_silver(_silver(spark, tables_dir), run.silver)
+    TB.write_gold(S.gold_daily(_silver(spark, tables_dir)), run.gold)
     rules = _rule_set(spark, tables_dir, "silver_default")
-    try:
-        return B.gated_refresh(spark, _landing(tables_dir), run.silver, run.gold, rules, as_of=RUN_CLOCK)
-    except Q.QualityGateError as blocked:
-        return spark.createDataFrame(blocked.rows, Q.REPORT_SCHEMA)
+    return B.gated_refresh(spark, _landing(tables_dir), run.silver, run.gold, rules, as_of=RUN_CLOCK)
 
 
 def gold_incremental_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -361,14 +360,11 @@ def offline_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def local_demo(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Offline demo; when the gate blocks, no CSV is written and the result is empty."""
+    """Offline demo; when the gate blocks, no CSV is written and the job ends with the report."""
     accepted = LOC.location_table(table(spark, tables_dir, "locations"))
     out = TB.new_scratch_dir(spark, "demo")
     rules = _rule_set(spark, tables_dir, "silver_default")
-    try:
-        return B.local_demo(spark, accepted, table(spark, tables_dir, "recordings"), rules, out, RUN_CLOCK_TEXT)
-    except Q.QualityGateError:
-        return spark.createDataFrame([], S.conditions_summary(_silver(spark, tables_dir)).schema)
+    return B.local_demo(spark, accepted, table(spark, tables_dir, "recordings"), rules, out, RUN_CLOCK_TEXT)
 
 
 # ---------------------------------------------------------------- ingestion from recorded exchanges

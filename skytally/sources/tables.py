@@ -234,16 +234,21 @@ def write_gold(df: DataFrame, path: str, *, fmt: str = "parquet") -> None:
 def _candidate_targets(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored keys that can match the batch.
 
-    A stored row's ingestion_date is the date written in its stamp, which lies within
-    a day of the stamp's UTC date. So only partitions next to the batch's UTC dates,
-    plus the null partition and rows without a time, need reading. The set of batch
-    dates is one value per day, so collecting it is cheap.
+    Equal keys have equal times, so only stored rows taken on the batch's UTC days need
+    reading, whatever partition they are filed under; Parquet statistics skip the rest. Rows
+    without a time count only if the batch has some. One value per day is collected.
     """
-    days = [r[0] for r in batch.select(X.utc_date("ingested_at").alias("d")).where("d is not null").distinct().collect()]
-    window = sorted({d + _dt.timedelta(days=k) for d in days for k in (-1, 0, 1)})
-    near = target.where(F.col(presets.SILVER_PARTITION).isin(*window) | F.col(presets.SILVER_PARTITION).isNull())
-    untimed = target.where(F.col("ingested_at").isNull())
-    return near.select(*keys).unionByName(untimed.select(*keys))
+    days = {r[0] for r in batch.select(X.utc_date("ingested_at").alias("d")).distinct().collect()}
+    near = F.col("ingested_at").isNull() if None in days else F.lit(False)
+    day_micros = 86_400_000_000
+    starts = sorted((d - _dt.date(1970, 1, 1)).days for d in days if d is not None)
+    for start in [d for d in starts if d - 1 not in starts]:
+        end = start
+        while end in starts:
+            end += 1
+        low, high = (F.timestamp_micros(F.lit(d * day_micros)) for d in (start, end))
+        near = near | ((F.col("ingested_at") >= low) & (F.col("ingested_at") < high))
+    return target.where(near).select(*keys)
 
 
 def new_readings(

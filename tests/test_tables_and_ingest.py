@@ -56,6 +56,13 @@ def test_merge_finds_stored_keys_written_with_another_offset(spark):
     assert TB.silver_merge(batch, path).count() == 0
 
 
+def test_merge_finds_a_stored_key_filed_under_a_far_day(spark):
+    path = TB.new_scratch_dir(spark, "silver-test")
+    B.seed_silver(silver_rows(spark, [{"city": "A", "ingested_at": T0, "ingestion_date": dt.date(2025, 9, 20), "temperature_c": 1.0}]), path)
+    batch = silver_rows(spark, [{"city": "A", "ingested_at": T0, "ingestion_date": dt.date(2025, 10, 1), "temperature_c": 1.0}])
+    assert TB.silver_merge(batch, path).count() == 0
+
+
 def test_overwrite_leaves_nothing_of_the_old_table(spark):
     path = TB.new_scratch_dir(spark, "gold-test")
     old = S.gold_daily(silver_rows(spark, [{"city": "Old", "ingestion_date": dt.date(2025, 1, 1), "temperature_c": 1.0}]))
@@ -107,6 +114,7 @@ def test_csv_round_trip_keeps_commas_quotes_and_line_breaks(spark):
         [
             {"city": 'Comma, "Quoted"', "country": "X\nY", "temperature_c": 1.5},
             {"city": "", "country": None, "temperature_c": None},
+            {"city": "  Blanks around ", "country": " Z", "temperature_c": 2.0},
         ],
     )
     summary = S.conditions_summary(rows)
