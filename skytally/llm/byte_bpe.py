@@ -6,6 +6,7 @@ import base64
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from skytally.llm.words import WordIds, joined_ids, text_slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NEVER = 1 << 60
+#: Pairs of tokens whose check is remembered; bounds a worker's memory, not the result.
+KNOWN_PAIRS = 1 << 18
 
 
 class PrefixEncoder:
@@ -36,6 +39,7 @@ class PrefixEncoder:
         self.longest = max(map(len, ranks))
         #: The last two parts that merging joins into each token; tokens that merging never makes are left out.
         self.halves = {t: parts for t in ranks if len(parts := self._merged(t, 2)) < 3 and b"".join(parts) in ranks}
+        self.neighbours = lru_cache(KNOWN_PAIRS)(self._neighbours)
 
     def _merged(self, piece: bytes, least: int = 1) -> tuple[bytes, ...]:
         """Merge neighbours of least joint rank, leftmost first, down to `least` parts or until no pair is a token."""
@@ -68,10 +72,21 @@ class PrefixEncoder:
     def extend(self, last: list[bytes], text: bytes) -> list[bytes]:
         """Last tokens of all prefixes of `text`, given those of its first len(last) bytes."""
         last = list(last)
-        for end in range(len(last) + 1, len(text) + 1):
-            self._step(last, text, end)
+        self._solve(last, text, len(text))
         return last
 
+    def _solve(self, last: list[bytes], text: bytes, stop: int) -> None:
+        """Append the last tokens of the prefixes still missing, up to text[:stop]."""
+        halves, neighbours, longest = self.halves, self.neighbours, self.longest
+        for end in range(len(last) + 1, stop + 1):
+            for start in range(end - longest if end > longest else 0, end):
+                token = text[start:end]
+                if token in halves and (not start or neighbours(last[start - 1], token)):
+                    last.append(token)
+                    break
+            else:
+                raise ValueError(f"no token ends after byte {end}: the vocabulary lacks single bytes")
+
     def edit(self, text: bytes, last: list[bytes], start: int, end: int, new: bytes) -> tuple[bytes, list[bytes]]:
         """Replace text[start:end] by `new`; only prefixes that end near the edit are solved again.
 
@@ -81,23 +96,13 @@ class PrefixEncoder:
         edited = text[:start] + new + text[end:]
         solved, same = last[:start], 0
         for at in range(start, len(edited)):
-            self._step(solved, edited, at + 1)
+            self._solve(solved, edited, at + 1)
             old = at - len(new) + (end - start)
             same = same + 1 if at >= start + len(new) and solved[at] == last[old] else 0
             if same >= self.longest:
                 return edited, solved + last[old + 1 :]
         return edited, solved
 
-    def _step(self, last: list[bytes], text: bytes, end: int) -> None:
-        """Append the last token of text[:end]."""
-        halves = self.halves
-        for start in range(max(0, end - self.longest), end):
-            token = text[start:end]
-            if token in halves and (not start or self._neighbours(last[start - 1], token)):
-                last.append(token)
-                return
-        raise ValueError(f"no token ends after byte {end}: the vocabulary lacks single bytes")
-
     @staticmethod
     def walk(last: list[bytes]) -> list[bytes]:
         """Tokens of the whole text, read backwards from the last one."""
@@ -128,8 +133,29 @@ class TextEncoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.bpe = PrefixEncoder(ranks)
         self.split = regex.compile(pattern).findall
-        self.pieces = WordIds(lambda ps: [np.array(self.bpe.encode(p.encode()), dtype="<u4").tobytes() for p in ps])
-        self.words = WordIds(lambda ws: [self._plain(" " + w) for w in ws])
+        self.codes = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
+        self.pieces = WordIds(self._new_pieces)
+        self.words = WordIds(self._new_words)
+
+    def _new_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of pieces, solved in sorted order: each goes on from the prefix it shares with the one before."""
+        found, text, last = {}, b"", []
+        for piece in sorted({p.encode() for p in pieces}):
+            if piece in self.codes:
+                found[piece] = self.codes[piece]
+                continue
+            same, most = 0, min(len(text), len(piece))
+            while same < most and text[same] == piece[same]:
+                same += 1
+            text, last = piece, self.bpe.extend(last[:same], piece)
+            found[piece] = b"".join([self.codes[token] for token in self.bpe.walk(last)])
+        return [found[p.encode()] for p in pieces]
+
+    def _new_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words, each with a space before it."""
+        splits = [self.split(" " + word) for word in words]
+        ids = iter(self.pieces.of([piece for pieces in splits for piece in pieces]))
+        return [b"".join(islice(ids, len(pieces))) for pieces in splits]
 
     def _plain(self, text: str) -> bytes:
         return b"".join(self.pieces.of(self.split(text)))
