@@ -108,6 +108,8 @@ def refresh_gold_days(
     not touched. Returns the days rewritten. The list of days is one value per day,
     so collecting it is cheap.
     """
+    # A day left half replaced by a stopped run must be whole again before its other rows are carried over.
+    TB.finish_replacement(spark, gold_path)
     keys = list(presets.GOLD_KEYS)
     touched = inserted.select(*keys).distinct()
     days = _partition_values(touched.select("ingestion_date").distinct().collect())

@@ -4,7 +4,9 @@ Tables are directories in a Spark file format (Parquet by default; pass `fmt="de
 where Delta Lake is installed). Plain Parquet has no transaction log, so replacing a
 table or a partition is done by writing the new data under a staging path first and
 then switching directories with file-system renames: readers see the old data or
-the new, never a half-written table. The replaced directory is kept beside the table
+the new, never a half-written table. A writer stopped between two renames loses nothing:
+`read_table` finds the old copy, and the next write first completes the switch
+(`finish_replacement`). The replaced directory is kept beside the table
 (`<path>.__replaced-<id>`) for rollback; pruning old copies is left to the operator
 of the store. On object stores without atomic rename, use a transactional format.
 """
@@ -25,6 +27,10 @@ from ..functions import presets
 
 # Directory name Spark gives the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Between a table's path and the tag of a replacement: its new data, and the data it replaced.
+_STAGING, _REPLACED = ".__staging-", ".__replaced-"
+# Begins the tag of a replacement of single partitions.
+_PARTS = "parts-"
 
 # ---------------------------------------------------------------- scratch space
 
@@ -128,8 +134,44 @@ def _writer(df: DataFrame, fmt: str, partition_by: Sequence[str] | None):
     return df.write.format(fmt)
 
 
+def _open_replacements(spark: SparkSession, base: str) -> list[str]:
+    """Tags of a table's replacements that have not ended: their staged and their replaced folder both exist."""
+    above, _, name = base.rpartition("/")
+    beside = list_dirs(spark, above or ("/" if base.startswith("/") else "."))
+    replaced, staged = ({s.removeprefix(name + mark) for s in beside if s.startswith(name + mark)} for mark in (_REPLACED, _STAGING))
+    return sorted(replaced & staged)
+
+
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Complete a replacement that stopped after old data moved aside and before the new took its place.
+
+    Every write does this first. Staged data is always complete before anything moves.
+    """
+    base = path.rstrip("/")
+    for tag in _open_replacements(spark, base):
+        staging, kept = base + _STAGING + tag, base + _REPLACED + tag
+        if tag.startswith(_PARTS):
+            missing = set(list_dirs(spark, kept)) & set(list_dirs(spark, staging)) - set(list_dirs(spark, base))
+            for name in sorted(missing):
+                _rename(spark, f"{staging}/{name}", f"{base}/{name}")
+        elif not path_exists(spark, base):
+            _rename(spark, staging, base)
+
+
+def stored_at(spark: SparkSession, path: str) -> str | None:
+    """Folder to read a table from: its own or, while it is being replaced, the old copy; None if never written."""
+    base = path.rstrip("/")
+    if path_exists(spark, base):
+        return base
+    whole = [tag for tag in _open_replacements(spark, base) if not tag.startswith(_PARTS)]
+    if whole:
+        return base + _REPLACED + whole[-1]
+    return base if path_exists(spark, base) else None
+
+
 def table_append(df: DataFrame, path: str, *, fmt: str = "parquet", partition_by: Sequence[str] | None = None) -> None:
     """Append rows to a table, optionally partitioned; no key check."""
+    finish_replacement(df.sparkSession, path)
     _writer(df, fmt, partition_by).mode("append").save(path)
 
 
@@ -145,12 +187,13 @@ def table_overwrite(
     if fmt == "delta":
         _writer(df, fmt, partition_by).mode("overwrite").option("overwriteSchema", "true").save(path)
         return None
+    finish_replacement(spark, path)
     tag = uuid.uuid4().hex[:12]
-    staging = f"{path.rstrip('/')}.__staging-{tag}"
+    staging = path.rstrip("/") + _STAGING + tag
     _writer(df, fmt, partition_by).mode("errorifexists").save(staging)
     kept = None
     if path_exists(spark, path):
-        kept = f"{path.rstrip('/')}.__replaced-{tag}"
+        kept = path.rstrip("/") + _REPLACED + tag
         _rename(spark, path, kept)
     _rename(spark, staging, path)
     return kept
@@ -175,33 +218,33 @@ def replace_partitions(
     names = {f"{partition_col}={v}" for v in wanted}
     if any(v is None for v in values):
         names.add(f"{partition_col}={NULL_PARTITION}")
-    tag = uuid.uuid4().hex[:12]
+    finish_replacement(spark, path)
+    tag = _PARTS + uuid.uuid4().hex[:12]
     base = path.rstrip("/")
-    staging = f"{base}.__staging-{tag}"
+    staging = base + _STAGING + tag
     _writer(df, fmt, [partition_col]).mode("errorifexists").save(staging)
     staged = set(list_dirs(spark, staging))
     stray = sorted(staged - names)
     if stray:
         raise ValueError(f"rows outside the partitions being replaced: {stray[:5]}")
     current = set(list_dirs(spark, base))
-    kept = f"{base}.__replaced-{tag}"
-    fs, _ = _fs(spark, base)
-    jvm = spark.sparkContext._jvm
-    if current & names:
-        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(kept))
+    kept = base + _REPLACED + tag
     for name in sorted(names):
-        if name in current and not fs.rename(jvm.org.apache.hadoop.fs.Path(f"{base}/{name}"), jvm.org.apache.hadoop.fs.Path(f"{kept}/{name}")):
-            raise OSError(f"could not move {base}/{name} aside")
-        if name in staged and not fs.rename(jvm.org.apache.hadoop.fs.Path(f"{staging}/{name}"), jvm.org.apache.hadoop.fs.Path(f"{base}/{name}")):
-            raise OSError(f"could not move {staging}/{name} into place")
+        if name in current:
+            _rename(spark, f"{base}/{name}", f"{kept}/{name}")
+        if name in staged:
+            _rename(spark, f"{staging}/{name}", f"{base}/{name}")
+    fs, emptied = _fs(spark, staging)
+    fs.delete(emptied, True)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType, *, fmt: str = "parquet") -> DataFrame:
     """Read a table with its declared schema; a table not written yet reads as empty."""
     cols = [f.name for f in schema.fields]
-    if not path_exists(spark, path):
+    found = stored_at(spark, path)
+    if found is None:
         return spark.createDataFrame([], schema)
-    return spark.read.format(fmt).schema(schema).load(path).select(*cols)
+    return spark.read.format(fmt).schema(schema).load(found).select(*cols)
 
 
 def read_silver(spark: SparkSession, path: str, *, fmt: str = "parquet") -> DataFrame:
@@ -286,6 +329,7 @@ def silver_merge(
     """
     spark = batch.sparkSession
     scratch_root(spark)
+    finish_replacement(spark, silver_path)
     # The batch is read twice (its days, then the anti-join): materialize it once,
     # unless the caller already did (`materialized`).
     rows = batch.select(*presets.SILVER_COLUMNS)

@@ -40,6 +40,54 @@ def test_merge_twice_with_null_key_inserts_nothing_the_second_time(spark):
     assert TB.read_silver(spark, path).count() == 3
 
 
+def _stop_at_move(monkeypatch, number: int) -> None:
+    """Let the job stop right before its n-th move of a folder."""
+    moves, move = [], TB._rename
+
+    def counted(*args):
+        moves.append(args)
+        if len(moves) == number:
+            raise InterruptedError("stopped for the test")
+        move(*args)
+
+    monkeypatch.setattr(TB, "_rename", counted)
+
+
+@pytest.mark.parametrize("number", [1, 2])
+def test_a_table_survives_a_stop_while_it_is_replaced(spark, monkeypatch, number):
+    path = TB.new_scratch_dir(spark, "silver-test")
+    day = dt.date(2025, 10, 1)
+    old, new, later = (
+        silver_rows(spark, [{"city": c, "ingested_at": T0, "ingestion_date": day, "temperature_c": 1.0} for c in cities]) for cities in ("AB", "ABC", "D")
+    )
+    TB.write_silver(old, path)
+    with monkeypatch.context() as patch:
+        _stop_at_move(patch, number)
+        with pytest.raises(InterruptedError):
+            TB.write_silver(new, path, mode="overwrite")
+    assert {r["city"] for r in TB.read_silver(spark, path).collect()} == {"A", "B"}
+    TB.silver_merge(later, path)
+    stored = sorted(r["city"] for r in TB.read_silver(spark, path).collect())
+    assert stored == (["A", "B", "D"] if number == 1 else ["A", "B", "C", "D"])
+
+
+@pytest.mark.parametrize("number", [1, 2])
+def test_a_gold_day_keeps_its_other_cities_after_a_stop_and_a_second_run(spark, monkeypatch, number):
+    run = B.TablePaths.fresh(spark)
+    day = dt.date(2025, 10, 1)
+    TB.write_silver(silver_rows(spark, [{"city": c, "ingested_at": T0, "ingestion_date": day, "temperature_c": 1.0} for c in "AB"]), run.silver)
+    TB.write_gold(S.gold_daily(TB.read_silver(spark, run.silver)), run.gold)
+    added = silver_rows(spark, [{"city": "A", "ingested_at": T0 + dt.timedelta(hours=1), "ingestion_date": day, "temperature_c": 3.0}])
+    TB.silver_merge(added, run.silver)
+    with monkeypatch.context() as patch:
+        _stop_at_move(patch, number)
+        with pytest.raises(InterruptedError):
+            B.refresh_gold_days(spark, added, run.silver, run.gold)
+    B.refresh_gold_days(spark, added, run.silver, run.gold)
+    whole = S.gold_daily(TB.read_silver(spark, run.silver))
+    assert sorted(map(str, TB.read_gold(spark, run.gold).collect())) == sorted(map(str, whole.select(*presets.GOLD_COLUMNS).collect()))
+
+
 def test_stored_values_win_over_the_batch(spark):
     path = TB.new_scratch_dir(spark, "silver-test")
     B.seed_silver(silver_rows(spark, [{"city": "A", "ingested_at": T0, "ingestion_date": dt.date(2025, 10, 1), "temperature_c": 1.0}]), path)
