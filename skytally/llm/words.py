@@ -12,17 +12,21 @@ import pyarrow.compute as pc
 #: Words that a worker remembers before it starts afresh; bounds its memory, not the result.
 MAX_WORDS = 350_000
 #: Bytes of text handled at once.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that a slice holds at most about `most` bytes of text, or one row."""
+    """Cut a batch so that a slice holds at most about `most` bytes of text, or one row.
+
+    After the last slice Arrow hands freed memory back, as workers live on between tasks.
+    """
     sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // most)) + 1
     edges = [0, *cuts.tolist(), batch.num_rows]
     for start, end in zip(edges, edges[1:], strict=False):
         if end > start:
             yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 class WordIds:
@@ -100,7 +104,7 @@ class HashedWords:
         size = len(self.hashes) + 1
         powers = self._powers.get(which)
         if powers is None or len(powers[0]) < size:
-            room = max(size, 1 << 20)
+            room = max(size, 1 << 19)
             base = self.BASES[which]
             rise, fall = np.full(room, base, np.uint64), np.full(room, pow(base, -1, 1 << 64), np.uint64)
             rise[0] = fall[0] = 1
