@@ -43,9 +43,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token pieces of all documents, each with its sequence of at most 2048 tokens and its place there."""
+    """Token ids of all documents in pieces, each with its sequence of at most 2048 tokens and its place there."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        return packing.pack(settle(packing.token_pieces(docs, file.read())))
+        pieces = settle(packing.token_pieces(docs, file.read()))
+    places = packing.pack(pieces.select("doc_id", "piece", "length")).drop("length")
+    return pieces.join(places, ["doc_id", "piece"])
 
 
 STAGES = [

@@ -46,7 +46,7 @@ def _file(name: str) -> bytes:
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's token pieces, packed into sequences of at most 2048 tokens."""
     pieces = packing.token_pieces(_table(spark, tables_dir, "documents"), _file("word_bpe_49k.json").decode())
-    return packing.pack(settle(pieces))
+    return packing.pack(settle(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))))
 
 
 def byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import re
-import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -69,8 +68,9 @@ def token_pieces(
     """Tokenize whole texts, end each with `end_id`, and cut only those longer than `capacity`.
 
     Returns per piece: `<id_col>`, `piece` (from 0), `start` (ids of its document before it),
-    `length` and `ids_crc32` (of its ids as little-endian unsigned 32-bit numbers). A null or empty
-    text is one piece holding `end_id`. The tokenizer must treat white space as a separator only.
+    `length` and `ids`: its token ids as little-endian unsigned 32-bit numbers, which
+    `numpy.frombuffer(ids, "<u4")` reads. A null or empty text is one piece holding `end_id`. The
+    tokenizer must treat white space as a separator only.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
 
@@ -83,14 +83,14 @@ def token_pieces(
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start : start + capacity]
-                    out.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes())))
+                    out.append((doc_id, piece, start, len(part), part.tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), _PIECE_TYPES, strict=True)], names=_PIECE_COLUMNS)
 
-    return rows.mapInArrow(cut, "id long, piece int, start long, length long, ids_crc32 long").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(cut, "id long, piece int, start long, length long, ids binary").withColumnRenamed("id", id_col)
 
 
-_PIECE_COLUMNS = ["id", "piece", "start", "length", "ids_crc32"]
-_PIECE_TYPES = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+_PIECE_COLUMNS = ["id", "piece", "start", "length", "ids"]
+_PIECE_TYPES = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:

@@ -15,6 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from skytally.llm import byte_bpe, exact_dedup, html_extract, knn_join, near_dedup, packing, quality, sharding, substring_dedup, toxicity
 
 SCHEMA = "doc_id long, text string, id string, keep_id int"
@@ -157,6 +158,21 @@ def test_token_pieces_equal_the_tokenizer(spark):
     assert _rows(got, "doc_id", "piece", "start", "length") == expected
 
 
+def test_packed_sequences_hold_the_token_ids(spark):
+    tokenizer = Tokenizer.from_str(_tokenizer_file("word_bpe_49k.json").decode())
+    tokenizer.encode_special_tokens = True
+    texts = [*ODD_TEXTS, None, "many words " * 1500]
+    expected = {i: [*tokenizer.encode(x or "", add_special_tokens=False).ids, 0] for i, x in enumerate(texts)}
+    found, sequences = {}, {}
+    for r in sorted(corpus_pipeline.pack_sequences(spark, _docs(spark, texts), "").collect(), key=lambda r: (r.doc_id, r.piece)):
+        ids = np.frombuffer(r.ids, "<u4").tolist()
+        assert len(ids) == r.length
+        found.setdefault(r.doc_id, []).extend(ids)
+        sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    assert found == expected
+    assert all(sum(n for _, n in parts) == max(a + n for a, n in parts) <= 2048 for parts in sequences.values())
+
+
 def test_byte_tokens_equal_the_library_and_decode_to_the_text(spark):
     raw = _tokenizer_file("byte_bpe_multi_50k.tiktoken")
     library = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=byte_bpe.read_ranks(raw), special_tokens={})
