@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,8 +27,6 @@ CAPACITY = 2048
 SLACK = 4
 #: Nodes whose residue meets in one node of the next round.
 FAN_IN = 16
-#: Items that a node hands on at most; it emits its fullest open sequences beyond that as they are.
-MAX_OPEN = 400_000
 
 #: Words of these characters are lower-cased and split into pieces as the tokenizer itself does.
 _PLAIN = re.compile(r"[\x21-\x7e\xc0-\xd6\xd8-\xf6\xf8-\xff]+")
@@ -93,27 +95,83 @@ _PIECE_COLUMNS = ["id", "piece", "start", "length", "ids"]
 _PIECE_TYPES = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
 
 
-def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
-    """Bin of each item, longest items first, each into the fullest bin that still holds it."""
-    bins = np.empty(len(lengths), dtype=np.int64)
-    free: list[list[int]] = [[] for _ in range(capacity + 1)]
+class Run(NamedTuple):
+    """Items of one length in neighbouring bins: `per` in each of `bins` bins from `first` on, at `offset`."""
+
+    length: int
+    per: int
+    first: int
+    bins: int
+    offset: int
+
+
+def best_fit(counts: dict[int, int], capacity: int) -> tuple[list[Run], list[tuple[int, int, int]]]:
+    """Put items, given as counts per length, longest first, each into the fullest bin that still holds it.
+
+    Bins filled alike are handled as one, so the work depends on the number of lengths, not of items.
+    Returns the runs, longest items first, and the bins with free room as (first bin, bins, room).
+    """
+    runs: list[Run] = []
+    free: list[list[tuple[int, int]]] = [[] for _ in range(capacity + 1)]
     some = 0  # bit r is set while a bin has r tokens free
     count = 0
-    for i in np.argsort(-lengths, kind="stable").tolist():
-        size = int(lengths[i])
-        fits = some >> size
-        if fits:
-            room = size + (fits & -fits).bit_length() - 1
-            chosen = free[room].pop()
-            if not free[room]:
-                some ^= 1 << room
-        else:
-            room, chosen, count = capacity, count, count + 1
-        bins[i] = chosen
-        if rest := room - size:
-            free[rest].append(chosen)
-            some |= 1 << rest
-    return bins
+    for size in sorted(counts, reverse=True):
+        left = counts[size]
+        while left:
+            fits = some >> size
+            if fits:
+                room = size + (fits & -fits).bit_length() - 1
+                first, bins = free[room].pop()
+                if not free[room]:
+                    some ^= 1 << room
+            else:
+                room, first, bins = capacity, count, -(-left // (capacity // size))
+                count += bins
+            most = room // size
+            full = min(bins, left // most)
+            rest = left - full * most if full < bins else 0
+            for per, n in ((most, full), (rest, 1)):
+                if per and n:
+                    runs.append(Run(size, per, first, n, capacity - room))
+                    if still := room - per * size:
+                        free[still].append((first, n))
+                        some |= 1 << still
+                    first, bins, left = first + n, bins - n, left - per * n
+            if bins:
+                free[room].append((first, bins))
+                some |= 1 << room
+    return runs, [(first, bins, room) for room, group in enumerate(free) for first, bins in group]
+
+
+def _node(capacity: int, slack: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Where the items of a node's children go, as ranges of their numbers within child and length.
+
+    The node gets `_node` (the child), `_length` and `_count`. Items `_from` up to `_upto` go `_per` to a
+    bin from `_bin` on, at `_at`; with `_next` of 0 or more they stay open and are numbered from there.
+    """
+
+    def places(counts: pd.DataFrame) -> pd.DataFrame:
+        counts = counts.sort_values(["_length", "_node"], ignore_index=True)
+        counts["_start"] = counts.groupby("_length")["_count"].cumsum() - counts["_count"]
+        runs, free = best_fit(counts.groupby("_length")["_count"].sum().to_dict(), capacity)
+        still = sorted((first, first + bins) for first, bins, room in free if room > slack)
+        edges = sorted({edge for pair in still for edge in pair})
+        starts = {first for first, _ in still}
+        rows, seen, later = [], defaultdict(int), defaultdict(int)
+        for size, per, first, bins, at in runs:
+            cuts = [first, *edges[bisect_right(edges, first) : bisect_left(edges, first + bins)], first + bins]
+            for a, b in pairwise(cuts):
+                k = bisect_right(edges, a) - 1
+                is_open = k >= 0 and edges[k] in starts
+                n = per * (b - a)
+                rows.append((size, seen[size], seen[size] + n, per, a, at, later[size] if is_open else -1))
+                seen[size] += n
+                later[size] += n * is_open
+        found = counts.merge(pd.DataFrame(rows, columns=["_length", "_from", "_upto", "_per", "_bin", "_at", "_next"]), on="_length")
+        found = found[(found["_from"] < found["_start"] + found["_count"]) & (found["_upto"] > found["_start"])]
+        return found.assign(_from=found["_from"] - found["_start"], _upto=found["_upto"] - found["_start"])
+
+    return places
 
 
 def pack(items: DataFrame, length: str = "length", *, capacity: int = CAPACITY, slack: int = SLACK, fan_in: int = FAN_IN) -> DataFrame:
@@ -121,50 +179,51 @@ def pack(items: DataFrame, length: str = "length", *, capacity: int = CAPACITY,
 
     Every partition packs its items best-fit and emits the sequences with at most `slack` tokens
     free. The items of its other sequences go up a tree: in each round the residue of `fan_in`
-    nodes meets in one task and is packed anew, until one node emits all that is left. Items share
-    a sequence only whole, offsets leave no gap, and an empty table gives an empty result.
+    nodes is packed anew, until one node emits all that is left. A node sees only how many items of
+    each length there are, at most `capacity` numbers per child, and the items take their places by
+    their number within node and length. Items share a sequence only whole, offsets leave no gap,
+    and an empty table gives an empty result.
     """
     names = items.columns
-
-    def packed(level: int, last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
-        def node(rows: pd.DataFrame) -> pd.DataFrame:
-            rows = rows.sort_values([length, *(c for c in names if c != length)], ascending=False, kind="stable", ignore_index=True)
-            rows["_bin"] = best_fit(rows[length].to_numpy(), capacity)
-            rows["offset"] = rows.groupby("_bin")[length].cumsum() - rows[length]
-            fill = rows.groupby("_bin")[length].transform("sum")
-            if last:
-                done = fill > 0
-            else:
-                done = fill >= capacity - slack
-                surplus = int((~done).sum()) - MAX_OPEN
-                if surplus > 0:
-                    least = fill[~done].sort_values(ascending=False).iloc[surplus - 1]
-                    done |= fill >= least
-            sequence = (level << 58) + rows["_node"] * (1 << 30) + rows["_bin"]
-            rows["sequence_id"] = sequence.where(done, -1)
-            return rows.drop(columns="_bin")
-
-        return node
-
-    schema = items.withColumns({"_node": F.lit(0).cast("long"), "offset": F.lit(0).cast("long"), "sequence_id": F.lit(0).cast("long")}).schema
     nodes = max(1, items.rdd.getNumPartitions())
-    current = items.withColumn("_node", F.spark_partition_id().cast("long"))
-    result, level = None, 0
-    while True:
-        last = nodes == 1
-        fit = packed(level, last)
-        if level:
-            done = settle(current.groupBy("_node").applyInPandas(fit, schema))
-        else:
-
-            def local(parts: Iterator[pd.DataFrame], fit=fit) -> Iterator[pd.DataFrame]:
-                if held := [p for p in parts if len(p)]:
-                    yield fit(pd.concat(held, ignore_index=True))
-
-            done = settle(current.mapInPandas(local, schema))
-        emitted = done.filter(F.col("sequence_id") >= 0).select(*names, "sequence_id", "offset")
-        result = emitted if result is None else result.unionByName(emitted)
-        if last:
-            return result
+    alone = nodes == 1
+
+    def local(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if not (held := [p for p in parts if len(p)]):
+            return
+        rows = pd.concat(held, ignore_index=True)
+        rows = rows.sort_values([length, *(c for c in names if c != length)], ascending=False, kind="stable", ignore_index=True)
+        runs, _ = best_fit(rows[length].value_counts().to_dict(), capacity)
+        rows["_bin"] = np.concatenate([r.first + np.arange(r.per * r.bins) // r.per for r in runs])
+        rows["offset"] = np.concatenate([r.offset + np.arange(r.per * r.bins) % r.per * r.length for r in runs])
+        done = alone | (rows.groupby("_bin")[length].transform("sum") >= capacity - slack)
+        rows["sequence_id"] = (rows["_node"] * (1 << 30) + rows["_bin"]).where(done, -1)
+        rows["_number"] = rows.groupby([length, done]).cumcount()
+        yield rows.drop(columns="_bin")
+
+    numbers = {c: F.lit(0).cast("long") for c in ("_node", "offset", "sequence_id", "_number")}
+    done = settle(items.withColumn("_node", F.spark_partition_id().cast("long")).mapInPandas(local, items.withColumns(numbers).schema))
+    result, level = done.filter("sequence_id >= 0").select(*names, "sequence_id", "offset"), 0
+    while nodes > 1:
         nodes, level = math.ceil(nodes / fan_in), level + 1
-        current = done.filter(F.col("sequence_id") < 0).select(*names, F.expr(f"_node div {fan_in}").alias("_node"))
+        rest = done.filter("sequence_id < 0").select(*names, "_node", "_number")
+        counts = rest.groupBy("_node", F.col(length).cast("long").alias("_length")).agg(F.count(F.lit(1)).alias("_count"))
+        node = _node(capacity, slack if nodes > 1 else capacity)
+        fields = ["_node", "_length", "_count", "_start", "_from", "_upto", "_per", "_bin", "_at", "_next"]
+        places = counts.groupBy(F.expr(f"_node div {fan_in}")).applyInPandas(node, ", ".join(f"{c} long" for c in fields))
+        places = places.select(F.col("_node").alias("_child"), *fields[1:2], *fields[4:])
+        own = (F.col("_node") == F.col("_child")) & (F.col(length) == F.col("_length"))
+        placed = rest.join(places, own & (F.col("_number") >= F.col("_from")) & (F.col("_number") < F.col("_upto")))
+        nth, parent = F.col("_number") - F.col("_from"), F.expr(f"_node div {fan_in}")
+        sequence = F.lit(level << 58) + parent * (1 << 30) + F.col("_bin") + F.expr("(_number - _from) div _per")
+        done = settle(
+            placed.select(
+                *names,
+                parent.alias("_node"),
+                (F.col("_at") + nth % F.col("_per") * F.col(length)).alias("offset"),
+                F.when(F.col("_next") < 0, sequence).otherwise(F.lit(-1)).alias("sequence_id"),
+                (F.col("_next") + nth).alias("_number"),
+            )
+        )
+        result = result.unionByName(done.filter("sequence_id >= 0").select(*names, "sequence_id", "offset"))
+    return result

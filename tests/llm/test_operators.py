@@ -138,6 +138,13 @@ def test_packing_is_whole_gapless_and_tight(spark):
     assert len(sequences) <= 1.03 * sum(lengths) / 100
 
 
+def test_packing_matches_many_equal_lengths_across_partitions(spark):
+    n = 410_000
+    items = spark.range(0, 2 * n, 1, 2).select("id", F.when(F.col("id") < n, 60).otherwise(40).cast("long").alias("length"))
+    found = packing.pack(items, capacity=100).groupBy("sequence_id").agg(F.sum("length").alias("fill"), F.sort_array(F.collect_list("offset")).alias("at"))
+    assert found.groupBy("fill", "at").count().collect() == [(100, [0, 60], n)]
+
+
 ODD_TEXTS = ["", " ", "  a  b ", "don't STOP  12 34½ é 　日本語 🎉", "tail \n", "x\ty\n\nz", "ΟΔΟΣ. İ ª²", "a\x01b \x01", "<|endoftext|>", "a b c"]
 
 
