@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import numpy as np
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 from skytally.llm.words import text_slices
 
 #: Elements whose content is never text of the page.
-HIDDEN = frozenset("script style noscript template svg math iframe object canvas video audio select textarea button title".split())
+HIDDEN = frozenset(
+    "script style noscript template svg math foreignobject iframe object canvas video audio select textarea button title".split()
+)
 #: Elements whose text is raw up to their own end tag.
 RAW = frozenset("script style textarea title iframe noscript".split())
 #: Elements without content.
@@ -35,6 +38,8 @@ ASIDE_WORDS = frozenset(
     "social newsletter subscribe signup login search comment comments reply replies disqus footer pagination pager "
     "complementary contentinfo".split()
 )
+#: Those of them that can outgrow the article or hold articles of their own.
+FIRM = frozenset("nav aside footer header menu search comment comments reply replies disqus related recommended".split())
 #: Elements that the start of another one ends, up to the given containers.
 _ENDED_BY = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
              "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
@@ -51,31 +56,60 @@ _SMOOTH = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 THRESHOLD = 0.5
 
 
-def _is_aside(tag: str, attributes: str, inside: tuple[str, ...]) -> bool:
-    if tag in ASIDE or (tag == "header" and not {"article", "main"} & set(inside)):
-        return True
-    if tag in {"html", "body", "article", "main"} or not attributes:
-        return False
-    named = " ".join("".join(m) for m in _MARKS.findall(attributes))
-    return bool(ASIDE_WORDS & set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", named).lower())))
+@dataclass
+class Aside:
+    """An element that by its names holds other things than the article, and what it really holds."""
+
+    firm: bool
+    main: int = 0
+    landmarks: int = 0
+    running: int = 0
+
+    def holds_article(self, page: Aside) -> bool:
+        """Whether the names mislead: around a main, all articles or most of the page's running text."""
+        if self.main or self.firm:
+            return self.main > 0
+        return 0 < page.landmarks == self.landmarks or 2 * self.running > page.running
+
+
+def _aside(tag: str, attributes: str, inside: tuple[str, ...]) -> Aside | None:
+    if tag in {"html", "body", "article", "main"}:
+        return None
+    names = {tag} if tag in ASIDE or (tag == "header" and not {"article", "main"} & set(inside)) else set()
+    if attributes:
+        named = " ".join("".join(m) for m in _MARKS.findall(attributes))
+        names |= ASIDE_WORDS & set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", named).lower()))
+    return Aside(bool(names & FIRM)) if names else None
 
 
 def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     """Blocks of visible text with their tag paths, in page order, without menus, adverts and the like.
 
     Open tags are closed as browsers do: a block ends an open paragraph, a list item the one before.
+    A hidden element without an end tag ends with the block around it, or where an article begins.
     """
-    found: list[tuple[tuple[str, ...], str]] = []
-    stack: list[tuple[str, bool]] = []  # tag, and whether it or one around it is no part of the article
+    found: list[tuple[tuple[str, ...], tuple[Aside, ...], str]] = []
+    stack: list[tuple[str, tuple[Aside, ...]]] = []  # tag, and the asides that it is or lies in
+    hidden: list[tuple[str, int]] = []  # tag, and the number of blocks around it
+    page = Aside(False)
     text: list[str] = []
-    at = hidden = 0
+    at = 0
 
     def flush() -> None:
         if text:
-            if not (stack and stack[-1][1]) and (whole := " ".join(unescape("".join(text)).split())):
-                found.append((tuple(t for t, _ in stack), whole))
+            if whole := " ".join(unescape("".join(text)).split()):
+                around = stack[-1][1] if stack else ()
+                found.append((tuple(t for t, _ in stack), around, whole))
+                if _PUNCTUATION.search(whole):
+                    for each in (page, *around):
+                        each.running += len(whole)
             text.clear()
 
+    def close(depth: int) -> None:
+        del stack[depth:]
+        while hidden and hidden[-1][1] > depth:
+            hidden.pop()
+
     while match := _TOKEN.match(html, at):
         at = match.end()
         end, tag, attributes = match.group(1, 2, 3)
@@ -85,10 +119,14 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
             continue
         tag = tag.lower()
         if not end and tag in RAW:
-            close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
-            at = close.end() if close else len(html)
+            ending = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
+            at = ending.end() if ending else len(html)
         elif tag in HIDDEN:
-            hidden = max(0, hidden - 1) if end else hidden + (not attributes.endswith("/"))
+            if not end:
+                if not attributes.endswith("/"):
+                    hidden.append((tag, len(stack)))
+            elif opened := [k for k, (t, _) in enumerate(hidden) if t == tag]:
+                del hidden[opened[-1] :]
         elif tag == "br" or tag in VOID:
             text.append(" ")
         elif tag in BLOCKS:
@@ -96,21 +134,28 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
             names = [t for t, _ in stack]
             if end:
                 if tag in names:
-                    del stack[len(names) - 1 - names[::-1].index(tag) :]
+                    close(len(names) - 1 - names[::-1].index(tag))
                 continue
+            if tag in {"article", "main"} or (hidden and hidden[-1][0] in {"svg", "math"}):
+                hidden.clear()
             if "p" in names:
-                del stack[names.index("p") :]
+                close(names.index("p"))
             ends, within = _ENDED_BY.get(tag, ((), ()))
             for k in range(len(stack) - 1, -1, -1):
                 if stack[k][0] in within:
                     break
                 if stack[k][0] in ends:
-                    del stack[k:]
+                    close(k)
                     break
-            inside = tuple(t for t, _ in stack)
-            stack.append((tag, bool(stack and stack[-1][1]) or _is_aside(tag, attributes, inside)))
+            around = stack[-1][1] if stack else ()
+            if tag in {"article", "main"}:
+                for each in (page, *around):
+                    each.landmarks += 1
+                    each.main += tag == "main"
+            aside = _aside(tag, attributes, tuple(t for t, _ in stack))
+            stack.append((tag, (*around, aside) if aside else around))
     flush()
-    return [(path, text) for path, text in found if "head" not in path]
+    return [(path, text) for path, around, text in found if "head" not in path and all(a.holds_article(page) for a in around)]
 
 
 def main_text(html: str | None) -> str:

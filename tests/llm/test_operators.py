@@ -210,6 +210,26 @@ def test_main_text_leaves_out_what_is_no_article(spark):
     assert {r.page_id: r.text for r in html_extract.extract(pages).collect()} == {1: expected, 2: "", 3: "plain, text"}
 
 
+STORY = "<p>First, a long sentence, with commas.</p><p>Second, one more sentence, as long.</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<form id=f>{}</form>",
+        "<form><nav><a>Home</a></nav><main>{}</main><div class=comments><article>Well, nice, really, I would say so, too.</article></div></form>",
+        "<div class='content-sidebar-wrap'><main>{}</main><aside>Ads, more ads.</aside></div>",
+        "<div><button>Menu</div><div>{}</div>",
+        "<button>Menu<article>{}</article>",
+        "<div><svg><text>Logo</text><div>{}</div></div>",
+        "<div class=comments>" + "<p>Well, I think so, too, and so on.</p>" * 9 + "</div><article>{}</article>",
+    ],
+)
+def test_main_text_survives_misleading_wrappers_and_open_tags(page):
+    text = html_extract.main_text(f"<html><body>{page.format(STORY)}</body></html>")
+    assert text == "First, a long sentence, with commas.\n\nSecond, one more sentence, as long."
+
+
 def test_toxicity_finds_made_up_insults(spark):
     rng = random.Random(6)
     texts = [" ".join(_prose(rng, 80) + (["blorf", f"snarg{rng.randrange(99)}"] * 2 if i % 4 == 0 else [])) for i in range(800)]
