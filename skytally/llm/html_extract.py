@@ -158,13 +158,22 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     return [(path, text) for path, around, text in found if "head" not in path and all(a.holds_article(page) for a in around)]
 
 
+def _common(root: tuple[str, ...], paths: list[tuple[str, ...]]) -> tuple[str, ...]:
+    """The innermost element at or around `root` that holds all the paths."""
+    for path in paths:
+        while path[: len(root)] != root:
+            root = root[:-1]
+    return root
+
+
 def main_text(html: str | None) -> str:
     """The article of a page as blocks joined by an empty line; "" for a page without text.
 
     Each tag path has two ratios: text length and punctuation marks, both per block on that path.
     Smoothed along the page and multiplied, they single out the paths of running text. All blocks
     under the element that holds those paths are the article, so that headings, lists and one-word
-    paragraphs stay.
+    paragraphs stay. It reaches no further than the outermost article or main around the longest
+    path, and takes in the title there if it has none of its own.
     """
     found = blocks(html or "")
     if not found:
@@ -183,14 +192,11 @@ def main_text(html: str | None) -> str:
     least = THRESHOLD * sum(fused[p] * sizes[p] for p in sizes) / sum(sizes.values())
     content = [p for p in sizes if fused[p] >= least]
     best = max(content, key=lambda p: (sizes[p], fused[p]))
-    named = [i for i, tag in enumerate(best) if tag in {"article", "main"}]
-    if named:
-        root = best[: named[-1] + 1]
-    else:
-        root = best[:-1]
-        for path in content:
-            while path[: len(root)] != root:
-                root = root[:-1]
+    outer = next((best[: i + 1] for i, tag in enumerate(best) if tag in {"article", "main"}), ())
+    inner = max((i + 1 for i, tag in enumerate(best) if tag in {"article", "main"}), default=len(best) - 1)
+    root = _common(best[:inner], [p for p in content if p[: len(outer)] == outer])
+    if outer and not any(p[: len(root)] == root and p[-1] == "h1" for p in sizes):
+        root = _common(root, [p for p in sizes if p[: len(outer)] == outer and p[-1] == "h1"])
     return "\n\n".join(text for path, text in found if path[: len(root)] == root)
 
 

@@ -230,6 +230,19 @@ def test_main_text_survives_misleading_wrappers_and_open_tags(page):
     assert text == "First, a long sentence, with commas.\n\nSecond, one more sentence, as long."
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<main><h1>Title</h1><p>A lead, with a few words, to begin.</p><article>{}</article></main>",
+        "<article><h1>Title</h1><p>A lead, with a few words, to begin.</p><article>{}</article></article>",
+        "<main><h1>Title</h1><article><p>A lead, with a few words, to begin.</p>{}</article></main>",
+    ],
+)
+def test_main_text_keeps_what_stands_around_an_inner_article(page):
+    text = html_extract.main_text(f"<html><body><p>Site</p>{page.format(STORY)}<p>End</p></body></html>")
+    assert text.split("\n\n")[:2] == ["Title", "A lead, with a few words, to begin."] and text.endswith("as long.")
+
+
 def test_toxicity_finds_made_up_insults(spark):
     rng = random.Random(6)
     texts = [" ".join(_prose(rng, 80) + (["blorf", f"snarg{rng.randrange(99)}"] * 2 if i % 4 == 0 else [])) for i in range(800)]
