@@ -292,6 +292,7 @@ def hourly_cycle(
     spark: SparkSession,
     accepted: DataFrame,
     exchanges: DataFrame,
+    landed: DataFrame,
     paths: TablePaths,
     rules: Q.RuleSet,
     as_of: str,
@@ -300,11 +301,14 @@ def hourly_cycle(
 ) -> DataFrame:
     """Ingest every location, land Bronze, merge into Silver, gate, then publish Gold.
 
+    `landed` holds the lines landed earlier; they are merged together with the new envelopes, so
+    that readings which no earlier cycle took over reach Silver, too.
     Returns the report; a blocked run leaves Gold as it was.
     """
     envelopes = f"{paths.landing}/envelopes"
     ingest_run(accepted, exchanges, envelopes)
-    lines = L.read_landing_text(spark, envelopes)
+    new = L.read_landing_text(spark, envelopes)
+    lines = landed.select(new.columns).unionByName(new)
     TB.silver_merge(R.silver_rows(lines), paths.silver, fmt=fmt)
     silver = TB.read_silver(spark, paths.silver, fmt=fmt)
     report = Q.quality_report(silver, rules, as_of)

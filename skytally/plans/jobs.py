@@ -409,7 +409,7 @@ def ingest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest every location from the recorded exchanges, land, transform, then gate.
+    """Ingest every location from the recorded exchanges, land, transform all landed lines, then gate.
 
     Returns the gate's report; Gold is published only when no blocking check fails.
     """
@@ -417,4 +417,5 @@ def hourly_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     accepted = LOC.location_table(table(spark, tables_dir, "locations"))
     B.seed_silver(_silver(spark, tables_dir), run.silver)
     rules = _rule_set(spark, tables_dir, "silver_default")
-    return B.hourly_cycle(spark, accepted, table(spark, tables_dir, "api_responses"), run, rules, RUN_CLOCK)
+    exchanges = table(spark, tables_dir, "api_responses")
+    return B.hourly_cycle(spark, accepted, exchanges, _lines(spark, tables_dir), run, rules, RUN_CLOCK)

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from skytally.functions import presets
 from skytally.operators import quality as Q
+from skytally.operators import refine as R
 from skytally.operators import summarize as S
 from skytally.plans import batch as B
+from skytally.plans import jobs as J
 from skytally.sources import api as A
+from skytally.sources import landing as L
 from skytally.sources import locations as LOC
 from skytally.sources import tables as TB
 
@@ -322,3 +325,13 @@ def test_live_ingest_lands_successes_and_returns_failures(spark):
     assert (s["requested"], s["written"], s["failed"]) == (2, 1, 1)
     landed_rows = A.read_envelopes(spark, out).collect()
     assert [(r["run_id"], r["city"], r["country"]) for r in landed_rows] == [(42, "Up", "AA")]
+
+
+def test_hourly_cycle_takes_over_lines_landed_earlier(spark, sf0001, monkeypatch):
+    paths = B.TablePaths.fresh(spark)
+    monkeypatch.setattr(B.TablePaths, "fresh", staticmethod(lambda spark: paths))
+    assert J.hourly_cycle(spark, sf0001).count() > 0
+    silver = TB.read_silver(spark, paths.silver)
+    for readings in (J.silver_transform(spark, sf0001), R.silver_rows(L.read_landing_text(spark, f"{paths.landing}/envelopes"))):
+        keys = readings.select(*presets.READING_KEY)
+        assert keys.count() > 0 and keys.subtract(silver.select(*presets.READING_KEY)).count() == 0
