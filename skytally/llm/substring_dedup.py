@@ -1,4 +1,4 @@
-"""Removal of passages that earlier documents hold, by relative Lempel-Ziv factors over indexed blocks."""
+"""Removal of passages that earlier documents hold, by hashes of content-defined blocks and of single windows."""
 
 from __future__ import annotations
 
@@ -57,8 +57,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     which also starts in an earlier document. Spans may meet or overlap. Texts that are null or
     shorter than a window have none.
 
-    Each document is factored against the blocks of all earlier ones. A block that stands in an
-    earlier document is a factor as it is. Where a factor ends inside a block, the blocks with its
+    Each document's blocks are compared with those of all earlier ones. A block that stands in an
+    earlier document is a span as it is. Where a repeat ends inside a block, the blocks with its
     anchor differ; only there are single windows compared, once per distinct block.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).dropna()
