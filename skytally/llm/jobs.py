@@ -19,12 +19,11 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's shard among 24 equal ones, its slot there, and its shard once a 25th joins."""
+    placed = sharding.assign_shards(_table(spark, tables_dir, "documents").select("doc_id", "text"), "doc_id", [1.0] * SHARDS)
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    docs = _table(spark, tables_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + F.lit(8)).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
-    )
-    return sharding.assign_shards(docs, "doc_id", [1.0] * SHARDS).select(
-        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"
+    size = (F.octet_length(text) + F.lit(8)).cast("long")
+    return placed.select(
+        "doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"), "shard", "slot", "grown_shard"
     )
 
 

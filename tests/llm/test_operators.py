@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from itertools import combinations
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from skytally.llm import byte_bpe, exact_dedup, html_extract, knn_join, near_dedup, packing, quality, sharding, substring_dedup, toxicity
+from skytally.llm import byte_bpe, exact_dedup, html_extract, jobs, knn_join, near_dedup, packing, quality, sharding, substring_dedup, toxicity
 
 SCHEMA = "doc_id long, text string, id string, keep_id int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -123,6 +124,15 @@ def test_shards_move_only_into_the_new_one(spark):
     assert 0.45 < len(slots[2]) / 6000 < 0.55
 
 
+def test_documents_reach_their_shards_with_their_texts(spark, sf0001, monkeypatch):
+    placed = []
+    assign = sharding.assign_shards
+    monkeypatch.setattr(sharding, "assign_shards", lambda *args: placed.append(assign(*args)) or placed[-1])
+    rows = _rows(jobs.shard_documents(spark, sf0001), "doc_id", "size", "text_crc32", "shard", "slot")
+    texts = [(r.doc_id, (r.text or "").encode(), r.shard, r.slot) for r in placed[0].collect()]
+    assert rows == sorted((i, len(t) + 8, zlib.crc32(t), shard, slot) for i, t, shard, slot in texts)
+
+
 def test_packing_is_whole_gapless_and_tight(spark):
     rng = random.Random(4)
     lengths = [rng.randrange(1, 101) for _ in range(3000)]
