@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.dataset
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +20,12 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def read_batches(path: str, rows: int = 1024) -> Iterator[pa.RecordBatch]:
+    """Rows of a Parquet table in a shared folder, read by a task a batch at a time."""
+    store, folder = FileSystem.from_uri(path)
+    yield from pyarrow.dataset.dataset(folder, filesystem=store, format="parquet").to_batches(batch_size=rows)
+
+
 #: Bits of a sieve: 4 MB in all, whatever the number of ids.
 SIEVE_BITS = 1 << 25
 
