@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.llm.frames import settle
+from skytally.sources.tables import new_scratch_dir
 
 _BREAK = "\r\n"
 #: Ends a record's head, and the record.
@@ -69,6 +70,10 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     keys = rows.filter(F.octet_length("text") >= least_bytes).select("id", whole.alias("whole"))
     shared = keys.groupBy("whole").agg(F.max("id").alias("kept"), F.count(F.lit(1)).alias("n")).filter("n > 1 and kept is not null")
     again = keys.join(shared, "whole").filter("id is null or id < kept").select(F.col("id").alias("_id"), F.col("whole").alias("_whole"), "kept").distinct()
+    # Written first, so that Spark knows its size: where few pages repeat, the payloads need no shuffle.
+    path = new_scratch_dir(pages.sparkSession, "revisits")
+    again.write.parquet(path)
+    again = pages.sparkSession.read.schema(again.schema).parquet(path)
     found = rows.withColumn("whole", whole).join(again, F.col("id").eqNullSafe(F.col("_id")) & (F.col("whole") == F.col("_whole")), "left")
 
     size = F.octet_length("text")
