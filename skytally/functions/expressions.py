@@ -22,8 +22,6 @@ MICROS_PER_DAY = 86_400_000_000
 ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
 _HAS_OFFSET_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
 
-# Bare NaN / Infinity number tokens, which JSON parsers built on the strict grammar reject.
-_NON_FINITE_TOKEN = r"([\[:,]\s*)-?(?:NaN|Infinity)(?=\s*[,}\]])"
 _OBJECT_START = r"^[ \t\r\n]*\{"
 
 
@@ -54,8 +52,14 @@ def nan_to_null(c: Column | str) -> Column:
 
 
 def as_decimal6(c: Column | str) -> Column:
-    """The value as a six-place decimal; NaN, infinities and overflow become null."""
-    return col_of(c).try_cast("decimal(18,6)")
+    """The value as a six-place decimal; NaN and infinities become null.
+
+    A finite value that does not fit (from 1e22 up) stops the job instead of vanishing.
+    """
+    value = col_of(c)
+    found = value.try_cast("decimal(28,6)")
+    lost = found.isNull() & (F.abs(value) < F.lit(float("inf")))
+    return F.when(lost, F.raise_error(F.lit("a measure is too large to aggregate")).cast("decimal(28,6)")).otherwise(found)
 
 
 # ---------------------------------------------------------------- bands and flags
@@ -173,31 +177,43 @@ def instant_literal(text: str) -> Column:
 # ---------------------------------------------------------------- JSON
 
 
-def json_variant(text: Column | str) -> Column:
-    """Parse JSON text into a variant; bare NaN / Infinity numbers are accepted.
+def whole_object(text: Column | str, fields: str = "") -> Column:
+    """The text read as one JSON object with the given fields (DDL), or null for anything else.
 
-    Such numbers are read as an out-of-range double so that their kind stays
-    'number'. Use this for kind and shape questions, `from_json` for values.
+    JSON readers stop after the first value and ignore what follows it. Here the text is read as the first
+    element of an array whose second one is the text's length: cut-off text and text after the object
+    break that array. Bare NaN and Infinity numbers are accepted.
     """
     t = col_of(text)
-    non_finite = t.contains("NaN") | t.contains("Infinity")
-    return F.coalesce(
-        F.try_parse_json(t),
-        F.when(non_finite, F.try_parse_json(F.regexp_replace(t, _NON_FINITE_TOKEN, "$1 1e999"))),
-    )
+    size = F.octet_length(t)
+    array = F.concat(F.lit("["), t, F.lit(',{"_length":'), size.cast("string"), F.lit("}]"))
+    found = F.from_json(array, f"array<struct<_length:bigint{',' if fields else ''}{fields}>>")
+    return F.when((F.size(found) == 2) & (F.get(found, 1).getField("_length") == size), F.get(found, 0))
+
+
+def json_variant(text: Column | str) -> Column:
+    """The text read as one JSON value into a variant, as strictly as `whole_object`; else null."""
+    t = col_of(text)
+    size = F.octet_length(t)
+    found = F.from_json(F.concat(F.lit("["), t, F.lit(","), size.cast("string"), F.lit("]")), "array<variant>")
+    whole = (F.size(found) == 2) & (F.try_variant_get(F.get(found, 1), "$", "bigint") == size)
+    return F.when(whole, F.get(found, 0))
 
 
 def is_json_object(text: Column | str) -> Column:
-    """True when the text is one complete JSON object (bare NaN / Infinity numbers allowed).
+    """True when the text is one complete JSON object and nothing else."""
+    return whole_object(text).isNotNull()
 
-    Tokenizes the whole text, so truncated objects are caught even where a lenient
-    reader would stop early and keep what it had read.
-    """
-    t = col_of(text)
-    non_finite = t.contains("NaN") | t.contains("Infinity")
-    strict = F.json_object_keys(t).isNotNull()
-    relaxed = non_finite & F.json_object_keys(F.regexp_replace(t, _NON_FINITE_TOKEN, "$1 0")).isNotNull()
-    return F.coalesce(strict | relaxed, F.lit(False))
+
+def json_text(variant: Column) -> Column:
+    """The value if it is a JSON text, else null."""
+    return F.when(F.schema_of_variant(variant) == "STRING", F.try_variant_get(variant, "$", "string"))
+
+
+def json_number(variant: Column) -> Column:
+    """The value as a double if it is a JSON number (bare NaN and Infinity included), else null."""
+    kind = F.schema_of_variant(variant)
+    return F.when(kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL"), F.try_variant_get(variant, "$", "double"))
 
 
 def variant_is_object(variant: Column | str, text: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import expressions as X
 from ..functions import presets
-from ..sources.landing import parsed_record
+from ..sources.landing import landed_fields
 from .refine import silver_clean, silver_flatten
 
 
@@ -30,19 +30,9 @@ def relanding_stats(lines: DataFrame) -> DataFrame:
     that carry a key minus the keys first seen that day. Everything is an aggregation
     with a map-side combine; nothing is compared pairwise.
     """
-    rec = lines.select(
-        "line_id",
-        "landed_at",
-        F.sha2(F.col("line"), 256).alias("_h"),
-        parsed_record().alias("_r"),
-    )
-    keyed = rec.select(
-        "line_id",
-        "landed_at",
-        "_h",
-        F.col("_r.city").alias("city"),
-        X.parse_instant(F.col("_r.ingested_at")).alias("instant"),
-    )
+    digest = F.sha2(F.col("line"), 256).alias("_h")
+    rec = landed_fields(lines, ["line_id", "landed_at", digest], ["city", "ingested_at"])
+    keyed = rec.select("line_id", "landed_at", "_h", "city", X.parse_instant("ingested_at").alias("instant"))
     texts = keyed.groupBy("_h").agg(
         F.min(_first_order()).alias("first"),
         F.first("city").alias("city"),
@@ -109,8 +99,8 @@ def landing_latency_quantiles(flat: DataFrame, accuracy: int = 10_000) -> DataFr
 
 def offset_date_mismatch(lines: DataFrame) -> DataFrame:
     """Lines whose stamp text names another calendar day than the instant's UTC date."""
-    rec = lines.select("line_id", parsed_record().alias("_r"))
-    text = F.col("_r.ingested_at")
+    rec = landed_fields(lines, ["line_id"], ["ingested_at"])
+    text = F.col("ingested_at")
     instant = X.parse_instant(text)
     dated = X.behind_generate(
         rec.select(

@@ -146,6 +146,36 @@ def _as_instant(name: str, dtype: T.DataType) -> Column:
     return X.parse_instant(F.col(name).cast("string"))
 
 
+def _missing(name: str, dtype: T.DataType) -> Column:
+    """True where a required column holds no value; NaN is none."""
+    c = F.col(name)
+    return c.isNull() | F.isnan(c) if isinstance(dtype, (T.FloatType, T.DoubleType)) else c.isNull()
+
+
+def _outside(rule: Rule, dtype: T.DataType) -> Column:
+    """True where a number breaks the bounds of a range rule. Nulls, NaN and values that are no numbers do not."""
+    if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        return F.lit(False)
+    v = F.col(rule.column).try_cast("double")
+    below = F.lit(False) if rule.low is None else v < F.lit(rule.low)
+    above = F.lit(False) if rule.high is None else v > F.lit(rule.high)
+    return F.coalesce(~F.isnan(v) & (below | above), F.lit(False))
+
+
+def broken_rule(schema: T.StructType, rules: Iterable[Rule]) -> Column:
+    """Name of the first completeness or range rule that a row breaks, or null.
+
+    The other checks judge a table as a whole, and rules on absent columns mark no row.
+    """
+    types = {f.name: f.dataType for f in schema.fields}
+    found = []
+    for r in rules:
+        if r.column in types and r.check in ("completeness", "value_ranges"):
+            breaks = _missing(r.column, types[r.column]) if r.check == "completeness" else _outside(r, types[r.column])
+            found.append(F.when(breaks, F.lit(f"{r.check}: {r.column}")))
+    return F.coalesce(*found, F.lit(None).cast("string"))
+
+
 def _fmt_num(c: Column) -> Column:
     return F.regexp_replace(F.format_number(c, 6), r"\.?0+$", "")
 
@@ -165,11 +195,7 @@ class _Evaluation:
             res: dict[str, Column] = {"present": F.lit(present).cast("boolean")}
             if r.check == "completeness":
                 if present:
-                    c = F.col(r.column)
-                    missing = c.isNull()
-                    if isinstance(dtype, (T.FloatType, T.DoubleType)):
-                        missing = missing | F.isnan(c)
-                    aggs.append(F.count_if(missing).alias(f"_c{i}"))
+                    aggs.append(F.count_if(_missing(r.column, dtype)).alias(f"_c{i}"))
                     res["null_count"] = F.col(f"_c{i}")
                     res["passed"] = F.col(f"_c{i}") == 0
                     res["details"] = F.concat(F.lit(f"{r.column}: "), F.col(f"_c{i}").cast("string"), F.lit(" null"))
@@ -188,13 +214,7 @@ class _Evaluation:
                 res["blocking"] = F.lit(True)
             elif r.check == "value_ranges":
                 if present:
-                    v = F.col(r.column).try_cast("double")
-                    outside = F.lit(False)
-                    if r.low is not None:
-                        outside = outside | (v < F.lit(r.low))
-                    if r.high is not None:
-                        outside = outside | (v > F.lit(r.high))
-                    aggs.append(F.count_if(~F.isnan(v) & outside).alias(f"_r{i}"))
+                    aggs.append(F.count_if(_outside(r, dtype)).alias(f"_r{i}"))
                     res["violations"] = F.col(f"_r{i}")
                     res["passed"] = F.col(f"_r{i}") == 0
                     res["details"] = F.concat(
@@ -406,25 +426,17 @@ def range_violation_examples(
 ) -> DataFrame:
     """Per violated range rule: the violation count and the smallest labels of offending rows.
 
-    Labels exclude nulls and keep repeats. The top-k runs as a row_number window, which
+    Labels exclude nulls and keep repeats. Two rules on one column give a row each. The top-k runs as a row_number window, which
     Spark limits per partition before the shuffle, so each task sends at most
     `examples` rows per rule.
     """
-    fields = set(df.columns)
+    fields = {f.name: f.dataType for f in df.schema.fields}
     ranges = [r for r in rules if r.check == "value_ranges" and r.column in fields]
     spark = df.sparkSession
     schema = "column_name string, violations bigint, examples array<string>"
     if not ranges:
         return spark.createDataFrame([], schema)
-    tags = []
-    for r in ranges:
-        v = F.col(r.column).try_cast("double")
-        outside = F.lit(False)
-        if r.low is not None:
-            outside = outside | (v < F.lit(r.low))
-        if r.high is not None:
-            outside = outside | (v > F.lit(r.high))
-        tags.append(F.when(~F.isnan(v) & outside, F.lit(r.column)))
+    tags = [F.when(_outside(r, fields[r.column]), F.lit(i)) for i, r in enumerate(ranges)]
     lab = F.col(label).cast("string") if label in fields else F.lit(None).cast("string")
     hits = df.select(lab.alias("_label"), F.explode(F.filter(F.array(*tags), lambda t: t.isNotNull())).alias("_rule"))
     counts = hits.groupBy("_rule").agg(F.count(F.lit(1)).alias("violations"))
@@ -437,7 +449,7 @@ def range_violation_examples(
         .agg(F.sort_array(F.collect_list("_label")).alias("examples"))
     )
     return counts.join(top, "_rule", "left").select(
-        F.col("_rule").alias("column_name"),
+        F.get(F.array(*(F.lit(r.column) for r in ranges)), F.col("_rule")).alias("column_name"),
         "violations",
         F.coalesce(F.col("examples"), F.array().cast("array<string>")).alias("examples"),
     )

@@ -18,24 +18,25 @@ from pyspark.sql import functions as F
 
 from ..functions import expressions as X
 from ..functions import presets
-from ..sources.landing import parsed_record
+from ..sources.landing import landed_fields
 
 
-def silver_flatten(lines: DataFrame, measure_paths: Sequence[tuple[str, str]] = presets.MEASURE_PATHS) -> DataFrame:
-    """One typed Silver-shaped row per landing line, keeping `line_id` and `landed_at`."""
-    rec = lines.select("line_id", "landed_at", parsed_record().alias("r"))
-    stamp = F.col("r.ingested_at")
+def silver_flatten(
+    lines: DataFrame, measure_paths: Sequence[tuple[str, str]] = presets.MEASURE_PATHS, *, keep: Sequence[str] = ("line_id", "landed_at")
+) -> DataFrame:
+    """One typed Silver-shaped row per landing line, after the columns `keep` of the line."""
+    rec = landed_fields(lines, list(keep))
+    stamp = F.col("ingested_at")
     instant = X.parse_instant(stamp)
     flat = rec.select(
-        "line_id",
-        "landed_at",
-        F.col("r.city").alias("city"),
-        F.col("r.country").alias("country"),
-        F.col("r.latitude").alias("latitude"),
-        F.col("r.longitude").alias("longitude"),
+        *keep,
+        "city",
+        "country",
+        "latitude",
+        "longitude",
         instant.alias("ingested_at"),
         X.written_date(stamp, instant).alias("ingestion_date"),
-        *(F.col(f"r.{path}").alias(name) for name, path in measure_paths),
+        *(F.col(f"`{path}`").alias(name) for name, path in measure_paths),
     )
     return X.behind_generate(flat)
 
@@ -51,11 +52,16 @@ def _pick_min(df: DataFrame, keys: Sequence[str], order: Sequence[Column], carry
     return picked.select(*keys, *(F.col(f"_m._c_{c}").alias(c) for c in carry)).select(*out)
 
 
-def earliest_landed(clean: DataFrame, keys: Sequence[str] = presets.READING_KEY) -> DataFrame:
-    """One row per reading key: the copy landed first, then the smallest line id."""
-    carry = [c for c in (*presets.SILVER_COLUMNS, "line_id") if c not in keys]
-    order = [F.col("landed_at").alias("_o_landed_at"), F.col("line_id").alias("_o_line_id")]
-    return _pick_min(clean, keys, order, carry, (*presets.SILVER_COLUMNS, "line_id"))
+def earliest_landed(
+    clean: DataFrame, keys: Sequence[str] = presets.READING_KEY, *, tie: str = "line_id", also: Sequence[str] = ()
+) -> DataFrame:
+    """One row per reading key: the copy landed first, then the one with the smallest `tie`.
+
+    Output: the 13 Silver columns, `line_id` and the columns `also`.
+    """
+    out = (*presets.SILVER_COLUMNS, "line_id", *also)
+    order = [F.col("landed_at").alias("_o_landed_at"), F.col(tie).alias("_o_tie")]
+    return _pick_min(clean, keys, order, [c for c in out if c not in keys], out)
 
 
 def silver_transform(lines: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import expressions as X
@@ -56,15 +56,47 @@ def gold_daily(
     Repeated rows count each time; nulls form their own groups. The band reads the
     rounded mean AQI and the flag the rounded high, low and mean wind.
     """
-    agg = silver.groupBy(*keys).agg(*_measure_aggs(measures), F.count(F.lit(1)).alias("reading_count"))
-    rounded = agg.select(*keys, *(_rounded(out, how, d) for out, how, _, d in measures), "reading_count")
+    return _gold_rows(_totals(silver, keys, measures), keys, measures)
+
+
+def _totals(silver: DataFrame, keys: Sequence[str], measures: Sequence[tuple[str, str, str, int]]) -> DataFrame:
+    """Sums, counts and extremes per group, before any rounding."""
+    return silver.groupBy(*keys).agg(*_measure_aggs(measures), F.count(F.lit(1)).alias("reading_count"))
+
+
+def _gold_rows(totals: DataFrame, keys: Sequence[str], measures: Sequence[tuple[str, str, str, int]], *also: str) -> DataFrame:
+    """Gold rows from unrounded totals, and the columns `also`."""
+    rounded = totals.select(*keys, *(_rounded(out, how, d) for out, how, _, d in measures), "reading_count", *also)
     return rounded.select(
-        *rounded.columns,
+        *(c for c in rounded.columns if c not in also),
         X.aqi_category("avg_us_aqi").alias("aqi_category"),
         X.extreme_weather("max_temp_c", "min_temp_c", "avg_wind_speed_kmh").alias("extreme_weather_flag"),
+        *also,
     )
 
 
+def gold_versions(
+    silver: DataFrame, refresh: str, keys: Sequence[str] = presets.GOLD_KEYS, measures: Sequence[tuple[str, str, str, int]] = presets.GOLD_MEASURES
+) -> DataFrame:
+    """Every version of each Gold row that successive refreshes published.
+
+    `refresh` holds the time of the refresh that added a reading, null for those before the first one. A
+    refresh that adds a reading to a group starts a new version, valid from `valid_from` to `valid_to`
+    (null for the current one). Readings are first summed per group and refresh; the totals then run on
+    over a group's refreshes, so no reading is summed twice.
+    """
+    order = Window.partitionBy(*keys).orderBy(F.col(refresh).asc_nulls_first())
+    running = {"avg": F.sum, "sum": F.sum, "max": F.max, "min": F.min}
+    parts = _totals(silver, [*keys, refresh], measures)
+    so_far = {"reading_count": F.sum("reading_count").over(order)}
+    for out, how, _, _ in measures:
+        so_far[f"_s_{out}"] = running[how](f"_s_{out}").over(order)
+        if how == "avg":
+            so_far[f"_n_{out}"] = F.sum(f"_n_{out}").over(order)
+    times = {"valid_from": F.col(refresh), "valid_to": F.lead(refresh).over(order)}
+    return _gold_rows(parts.withColumns(so_far | times), keys, measures, "valid_from", "valid_to")
+
+
 def reading_aqi_category(silver: DataFrame) -> DataFrame:
     """Band each reading's raw AQI; null and NaN are the top band."""
     return silver.select("city", "ingested_at", "us_aqi", X.aqi_category("us_aqi").alias("aqi_category"))
@@ -87,9 +119,13 @@ def conditions_summary(readings: DataFrame) -> DataFrame:
     No aggregation, deduplication or filtering. NaN shows as null; the flag counts
     unknown parts as false, so it is never null.
     """
+    return shown_conditions(readings, "city", "country").orderBy(F.col("temperature_c").desc_nulls_last(), F.col("city").asc_nulls_last())
+
+
+def shown_conditions(readings: DataFrame, *keep: str) -> DataFrame:
+    """The columns `keep` of each reading, its measures with NaN as null, its air-quality band and its extreme flag."""
     shown = readings.select(
-        "city",
-        "country",
+        *keep,
         *(X.nan_to_null(c).alias(c) for c in ("temperature_c", "humidity_pct", "wind_speed_kmh", "precipitation_mm", "us_aqi")),
     )
     return shown.select(
@@ -98,7 +134,7 @@ def conditions_summary(readings: DataFrame) -> DataFrame:
         X.extreme_weather("temperature_c", "temperature_c", "wind_speed_kmh", null_as_false=True).alias(
             "extreme_weather_flag"
         ),
-    ).orderBy(F.col("temperature_c").desc_nulls_last(), F.col("city").asc_nulls_last())
+    )
 
 
 def gold_band_summary(gold: DataFrame) -> DataFrame:

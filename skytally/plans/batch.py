@@ -94,10 +94,6 @@ def gated_refresh(
     return report
 
 
-def _partition_values(rows: Sequence) -> list:
-    return sorted({r[0] for r in rows}, key=lambda v: (v is None, v))
-
-
 def refresh_gold_days(
     spark: SparkSession, inserted: DataFrame, silver_path: str, gold_path: str, *, fmt: str = "parquet"
 ) -> list:
@@ -112,13 +108,10 @@ def refresh_gold_days(
     TB.finish_replacement(spark, gold_path)
     keys = list(presets.GOLD_KEYS)
     touched = inserted.select(*keys).distinct()
-    days = _partition_values(touched.select("ingestion_date").distinct().collect())
+    days = TB.partition_values(touched)
     if not days:
         return []
-    real_days = [d for d in days if d is not None]
-    day_filter = F.col("ingestion_date").isin(*real_days) if real_days else F.lit(False)
-    if None in days:
-        day_filter = day_filter | F.col("ingestion_date").isNull()
+    day_filter = TB.on_days(days)
     silver = TB.read_silver(spark, silver_path, fmt=fmt).where(day_filter)
     cond_s = X.null_safe_join_condition(silver, touched, keys)
     recomputed = S.gold_daily(silver.join(touched, cond_s, "left_semi"))
@@ -129,11 +122,16 @@ def refresh_gold_days(
     return days
 
 
+def rebuilt_readings(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """One row per reading key: deduplicated stored rows first, then those of `batch` whose keys they lack."""
+    kept = R.dedup_readings(stored)
+    return kept.unionByName(TB.new_readings(batch.select(*presets.SILVER_COLUMNS), kept, prune=False))
+
+
 def silver_rebuild(spark: SparkSession, silver_path: str, batch: DataFrame, *, fmt: str = "parquet") -> None:
     """Replace Silver with one row per reading key: stored rows first, then new keys from `batch`."""
-    stored = R.dedup_readings(TB.read_silver(spark, silver_path, fmt=fmt))
-    added = TB.new_readings(batch.select(*presets.SILVER_COLUMNS), stored, prune=False)
-    TB.write_silver(stored.unionByName(added), silver_path, fmt=fmt, mode="overwrite")
+    rows = rebuilt_readings(TB.read_silver(spark, silver_path, fmt=fmt), batch)
+    TB.write_silver(rows, silver_path, fmt=fmt, mode="overwrite")
 
 
 def date_range(start: str, end: str) -> list[dt.date]:
@@ -166,6 +164,19 @@ def merge_twice(batch: DataFrame, silver_path: str, *, fmt: str = "parquet") ->
     return spark.createDataFrame(rows, "attempt int, rows_before bigint, rows_inserted bigint, rows_after bigint")
 
 
+def import_files(files: DataFrame, landing_path: str, silver_path: str, *, fmt: str = "parquet") -> DataFrame:
+    """Land existing files of one JSON object each and merge their readings into Silver, with their own times.
+
+    Of several copies of a reading, the one in the file changed first counts, then the one whose file name
+    comes first. Importing the same files again inserts nothing. Returns the names of rejected files.
+    """
+    TB.scratch_root(files.sparkSession)
+    lines, rejected = L.import_objects(files, landing_path, fmt=fmt)
+    clean = R.silver_clean(R.silver_flatten(lines, keep=("line_id", "landed_at", "file_path")))
+    TB.silver_merge(R.earliest_landed(clean, tie="file_path"), silver_path, fmt=fmt)
+    return rejected
+
+
 # ---------------------------------------------------------------- CSV
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import presets
 from ..operators import diagnostics as D
+from ..operators import episodes
 from ..operators import quality as Q
 from ..operators import refine as R
 from ..operators import summarize as S
@@ -23,6 +24,7 @@ from ..sources import locations as LOC
 from ..sources import recordings as REC
 from ..sources import tables as TB
 from . import batch as B
+from . import conforming, corrections, publishing, vetted
 
 # The clock used where a run's time must be fixed.
 RUN_CLOCK = "2026-01-01T00:00:00Z"
@@ -227,6 +229,71 @@ def gold_incremental_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TB.read_gold(spark, run.gold)
 
 
+def quarantined_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set bad rows aside, merge and gate the rest, and publish Gold, which is returned."""
+    run = B.TablePaths.fresh(spark)
+    B.seed_silver(_silver(spark, tables_dir), run.silver)
+    rules = _rule_set(spark, tables_dir, "silver_default")
+    vetted.quarantined_refresh(spark, _lines(spark, tables_dir), run.silver, run.gold, run.quarantine, rules, as_of=RUN_CLOCK)
+    return TB.read_gold(spark, run.gold)
+
+
+def silver_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver after every landed line has corrected its reading, with the number of revisions."""
+    run = B.TablePaths.fresh(spark)
+    corrections.start_corrected(_silver(spark, tables_dir), run.silver)
+    corrections.correct_silver(_lines(spark, tables_dir), run.silver, f"{run.silver}-history")
+    return corrections.read_corrected(spark, run.silver).select(*presets.SILVER_COLUMNS, "revisions")
+
+
+def bronze_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver after importing the recordings as existing landing files."""
+    run = B.TablePaths.fresh(spark)
+    B.seed_silver(_silver(spark, tables_dir), run.silver)
+    B.import_files(table(spark, tables_dir, "recordings"), run.landing, run.silver)
+    return TB.read_silver(spark, run.silver)
+
+
+def _rebuilt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.rebuilt_readings(_silver(spark, tables_dir), R.silver_rows(_lines(spark, tables_dir)))
+
+
+def _vetted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    clean = R.silver_clean(R.silver_flatten(_lines(spark, tables_dir)))
+    return vetted.vetted_readings(clean, _silver(spark, tables_dir), _rule_set(spark, tables_dir, "silver_default").rules)
+
+
+def extreme_weather_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken runs of extreme readings per city, among the readings that pass the default rules."""
+    return episodes.extreme_episodes(_vetted(spark, tables_dir))
+
+
+def conformed_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily Gold per tracked location; readings of other places go to a side table."""
+    TB.scratch_root(spark)
+    accepted = LOC.location_table(table(spark, tables_dir, "locations"))
+    placed = conforming.placed_readings(_rebuilt(spark, tables_dir), accepted).checkpoint(eager=True)
+    TB.write_silver(conforming.untracked_readings(placed), TB.new_scratch_dir(spark, "untracked"))
+    return S.gold_daily(conforming.tracked_readings(placed))
+
+
+def gold_day_refresh_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, insertions and rewritten Gold days and groups of each hourly refresh."""
+    return publishing.refresh_plan(_lines(spark, tables_dir), _silver(spark, tables_dir))
+
+
+def gold_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every published version of each location-day, written as a table and read back."""
+    path = TB.new_scratch_dir(spark, "gold-history")
+    TB.table_append(publishing.gold_history(_lines(spark, tables_dir), _silver(spark, tables_dir)), path)
+    return spark.read.parquet(path)
+
+
+def gold_publish_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a Gold rebuilt from stored and landed readings would change in the published one."""
+    return publishing.gold_diff(S.gold_daily(_silver(spark, tables_dir)), S.gold_daily(_rebuilt(spark, tables_dir)))
+
+
 # ---------------------------------------------------------------- quality
 
 

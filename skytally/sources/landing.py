@@ -7,6 +7,8 @@ infer one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,29 +49,32 @@ def read_landing_text(spark: SparkSession, path: str, *, multi_line: bool = Fals
     )
 
 
-def parsed_record(line: Column | str = "line") -> Column:
-    """The landed record under the fixed schema.
+def _ddl(paths: Sequence[str], leaf: str = "variant") -> str:
+    """The fields that hold these paths, as nested structs with the given leaves."""
+    below: dict[str, list[str]] = {}
+    for path in paths:
+        first, _, rest = path.partition(".")
+        below.setdefault(first, []).extend([rest] if rest else [])
+    return ",".join(f"{first}:struct<{_ddl(rest, leaf)}>" if rest else f"{first}:{leaf}" for first, rest in below.items())
+
+
+def landed_fields(lines: DataFrame, keep: Sequence[Column | str], paths: Sequence[str] | None = None) -> DataFrame:
+    """The columns `keep` of landing lines and their fields, each named after its path and typed by the landing schema.
 
-    Permissive: a line that is not one complete JSON object gives null; a value of
-    another JSON type gives null in that field only; NaN literals stay NaN.
+    Permissive: a line that is not one complete JSON object gives nulls; a value of another JSON
+    type gives null in that field only; NaN literals stay NaN. Each line is parsed once.
     """
-    text = X.col_of(line)
-    return F.when(X.is_json_object(text), F.from_json(text, presets.LANDING_RECORD_SCHEMA))
+    wanted = [(p, kind) for p, kind in presets.LANDING_PATHS if paths is None or p in paths]
+    record = X.whole_object("line", _ddl([p for p, _ in wanted])).alias("_record")
+    read = {"text": X.json_text, "number": X.json_number}
+    parsed = lines.select(*keep, record)
+    return parsed.select(*parsed.columns[:-1], *(read[kind](F.col(f"_record.{p}")).alias(p) for p, kind in wanted))
 
 
 def bronze_scan(lines: DataFrame) -> DataFrame:
     """Landing lines read with the landing schema, fields under their raw names."""
-    rec = lines.select("line_id", parsed_record().alias("r"))
-    return rec.select(
-        "line_id",
-        "r.city",
-        "r.country",
-        "r.latitude",
-        "r.longitude",
-        "r.ingested_at",
-        *(F.col(f"r.weather_raw.current.{f}").alias(f) for f in presets.WEATHER_CURRENT_FIELDS),
-        *(F.col(f"r.air_quality_raw.current.{f}").alias(f) for f in presets.AIR_QUALITY_CURRENT_FIELDS),
-    )
+    fields = landed_fields(lines, ["line_id"])
+    return fields.select("line_id", *(F.col(f"`{p}`").alias(p.rpartition(".")[2]) for p, _ in presets.LANDING_PATHS))
 
 
 def kind_column(path: str) -> str:
@@ -246,6 +251,26 @@ def land_json_lines(records: DataFrame, path: str, *, line_col: str = "line", da
     )
 
 
+def import_objects(files: DataFrame, landing_path: str, *, fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
+    """Land existing files, each holding one JSON object over any number of lines, as one line each.
+
+    `files` has `file_name, modified_at, body`. A leading byte-order mark is dropped; line breaks can only
+    stand between the parts of an object, so a blank in their place leaves its value equal. A line keeps
+    its file's name and time. Lines are appended to the landing table, whose earlier files stay.
+    Returns the landed lines, and the names of the files that hold anything else than one object.
+    """
+    bodies = files.select("file_name", "modified_at", X.strip_bom("body").alias("body"))
+    judged = bodies.withColumn("_ok", X.is_json_object("body")).checkpoint(eager=True)
+    lines = judged.where("_ok").select(
+        F.xxhash64("file_name", "modified_at").alias("line_id"),
+        F.col("file_name").alias("file_path"),
+        F.col("modified_at").alias("landed_at"),
+        F.regexp_replace("body", r"[\r\n]+", " ").alias("line"),
+    )
+    lines.write.format(fmt).mode("append").save(landing_path)
+    return lines, judged.where(~F.col("_ok")).select("file_name")
+
+
 def read_landed_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read back JSON-lines landed by `land_json_lines`.
 

@@ -18,7 +18,7 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,6 +88,12 @@ def move(spark: SparkSession, src: str, dst: str) -> None:
     _rename(spark, src, dst)
 
 
+def set_modified(spark: SparkSession, path: str, millis: int) -> None:
+    """Set a file's modification time, which file streams order by."""
+    fs, p = _fs(spark, path)
+    fs.setTimes(p, millis, millis)
+
+
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """Full paths of the data files directly in a folder (no `_` or `.` files)."""
     fs, p = _fs(spark, path)
@@ -238,6 +244,13 @@ def replace_partitions(
     fs.delete(emptied, True)
 
 
+def on_days(days: Sequence, column: str = presets.SILVER_PARTITION) -> Column:
+    """Rows of the given partitions, None being the one of null values."""
+    dated = [d for d in days if d is not None]
+    found = F.coalesce(F.col(column).isin(*dated), F.lit(False)) if dated else F.lit(False)
+    return found | F.col(column).isNull() if None in days else found
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType, *, fmt: str = "parquet") -> DataFrame:
     """Read a table with its declared schema; a table not written yet reads as empty."""
     cols = [f.name for f in schema.fields]
@@ -274,8 +287,14 @@ def write_gold(df: DataFrame, path: str, *, fmt: str = "parquet") -> None:
 # ---------------------------------------------------------------- merge
 
 
-def _candidate_targets(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored keys that can match the batch.
+def partition_values(rows: DataFrame, column: str = presets.SILVER_PARTITION) -> list:
+    """The distinct values of a partition column, in order, None last. One value per partition is collected."""
+    found = [r[0] for r in rows.select(column).distinct().collect()]
+    return sorted(found, key=lambda v: (v is None, v))
+
+
+def taken_near(batch: DataFrame) -> Column:
+    """Marks the stored rows that can share a reading key with the batch.
 
     Equal keys have equal times, so only stored rows taken on the batch's UTC days need
     reading, whatever partition they are filed under; Parquet statistics skip the rest. Rows
@@ -291,7 +310,7 @@ def _candidate_targets(target: DataFrame, batch: DataFrame, keys: Sequence[str])
             end += 1
         low, high = (F.timestamp_micros(F.lit(d * day_micros)) for d in (start, end))
         near = near | ((F.col("ingested_at") >= low) & (F.col("ingested_at") < high))
-    return target.where(near).select(*keys)
+    return near
 
 
 def new_readings(
@@ -304,7 +323,7 @@ def new_readings(
     """Batch rows whose key (null-safe, text exact, time as an instant) the target lacks."""
     if target is None:
         return batch
-    existing = _candidate_targets(target, batch, keys) if prune else target.select(*keys)
+    existing = (target.where(taken_near(batch)) if prune else target).select(*keys)
     # Stored copies of one key collapse map-side, so a heavily repeated key costs one row.
     existing = existing.distinct()
     cond = X.null_safe_join_condition(batch, existing, keys)

@@ -18,6 +18,7 @@ file source does (oldest modification time first).
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -45,9 +46,16 @@ def landing_stream(spark: SparkSession, landing_dir: str, *, max_files_per_trigg
     return reader.parquet(landing_dir)
 
 
+def _now() -> str:
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+
+
 @dataclass
 class IncrementalRefresh:
-    """Per-batch merge of landed lines into Silver, with Gold and quality reports kept current."""
+    """Per-batch merge of landed lines into Silver, with Gold and quality reports kept current.
+
+    Reports judge freshness at `as_of` or, without it, when the batch is processed.
+    """
 
     silver_path: str
     gold_path: str
@@ -83,8 +91,9 @@ class IncrementalRefresh:
         """Step 4: the report over all of Silver, stored under the batch id (replaced on redo)."""
         if self.rules is None or self.reports_path is None:
             return
+        TB.finish_replacement(spark, self.reports_path)
         silver = TB.read_silver(spark, self.silver_path, fmt=self.fmt)
-        rep = Q.quality_report(silver, self.rules, self.as_of or "1970-01-01T00:00:00Z")
+        rep = Q.quality_report(silver, self.rules, self.as_of or _now())
         rows = rep.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*")
         TB.replace_partitions(rows, self.reports_path, "batch_id", [batch_id], fmt=self.fmt)
 
@@ -102,10 +111,9 @@ class IncrementalRefresh:
         *,
         available_now: bool = True,
         processing_time: str | None = None,
-        foreach_batch: BatchFunction | None = None,
     ) -> StreamingQuery:
         """Start the query; `available_now` drains what has landed, else runs every `processing_time`."""
-        writer = stream.writeStream.foreachBatch(foreach_batch or self.process_batch).option(
+        writer = stream.writeStream.foreachBatch(self.process_batch).option(
             "checkpointLocation", checkpoint_dir
         )
         if available_now:
@@ -117,19 +125,15 @@ class IncrementalRefresh:
 
 def run_available(
     spark: SparkSession,
-    refresh: IncrementalRefresh,
+    process_batch: BatchFunction,
     landing_dir: str,
     checkpoint_dir: str,
     *,
     max_files_per_trigger: int | None = 1,
-    foreach_batch: BatchFunction | None = None,
 ) -> None:
-    """Process everything landed so far, batch by batch, and stop."""
-    q = refresh.start(
-        landing_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger),
-        checkpoint_dir,
-        foreach_batch=foreach_batch,
-    )
+    """Process everything landed since the checkpoint, batch by batch, and stop."""
+    stream = landing_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
+    q = stream.writeStream.foreachBatch(process_batch).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
@@ -161,6 +165,8 @@ class StreamingGaps:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         TB.scratch_root(spark)
+        # Days left half replaced by a stopped batch must be whole again before their buckets are read.
+        TB.finish_replacement(spark, self.buckets_path)
         readings = R.silver_clean(R.silver_flatten(batch))
         new = D.reading_buckets(readings, self.bucket_minutes).withColumn("day", X.utc_date("first_at")).checkpoint(
             eager=True

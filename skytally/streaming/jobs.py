@@ -1,153 +1,101 @@
-"""Streaming queries over the landing table: lay the lines out as files in landing order,
-then run the library's incremental refresh over them.
-
-The given landing table holds every line at once; a stream needs files arriving over
-time. `lay_out_landing` writes Parquet files per slice of landing time, oldest
-first, with increasing modification times, which is the order the file source reads.
-"""
+"""One runnable job per streaming query: `job(spark, tables_dir)` replays the landing table as a stream."""
 
 from __future__ import annotations
 
-import math
-import uuid
-
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from skytally.functions import expressions as X
-from skytally.functions import presets
-from skytally.operators import quality as Q
-from skytally.plans import batch as B
-from skytally.plans import jobs as J
-from skytally.sources import tables as TB
-from skytally.streaming import incremental as INC
-
-SLICE_DAYS = 28
-#: Lines that a task and a file hold, about.
-LINES_PER_FILE = 50_000
-# Slices start at this instant, so a slice ends exactly when lines landed up to it are in.
-ANCHOR = "2025-11-15T00:00:00Z"
-
-
-def slice_index(lines: DataFrame) -> DataFrame:
-    anchor_us = lines.sparkSession.range(1).select(F.unix_micros(X.instant_literal(ANCHOR))).first()[0]
-    width = SLICE_DAYS * X.MICROS_PER_DAY
-    return lines.withColumn("_slice", F.floor((F.unix_micros("landed_at") - F.lit(anchor_us)) / F.lit(width)))
-
-
-def lay_out_landing(spark: SparkSession, lines: DataFrame, landing_dir: str, *, upto: int | None = None, after: int | None = None) -> list[int]:
-    """Land the slices in (after, upto] as files, oldest first; returns the slices written.
-
-    One Spark job writes every wanted slice, as one file per range of landing time; the files are
-    then moved into the zone in landing order with increasing modification times.
-    """
-    sliced = slice_index(lines)
-    keep = F.lit(True)
-    if after is not None:
-        keep = keep & (F.col("_slice") > after)
-    if upto is not None:
-        keep = keep & (F.col("_slice") <= upto)
-    tmp = f"{landing_dir}.tmp-{uuid.uuid4().hex[:8]}"
-    wanted = sliced.where(keep)
-    parts = max(1, math.ceil(wanted.count() / LINES_PER_FILE))
-    (
-        wanted.repartitionByRange(parts, "_slice", "landed_at", "line_id")
-        .sortWithinPartitions("_slice", "landed_at", "line_id")
-        .write.partitionBy("_slice")
-        .parquet(tmp)
-    )
-    written = sorted(int(d.split("=", 1)[1]) for d in TB.list_dirs(spark, tmp) if d.startswith("_slice="))
-    for s in written:
-        parts = [f for f in TB.list_files(spark, f"{tmp}/_slice={s}") if f.rsplit("/", 1)[-1].startswith("part-")]
-        for i, part in enumerate(sorted(parts)):
-            target = f"{landing_dir}/slice-{s + 10_000:06d}-{i:03d}.parquet"
-            TB.move(spark, part, target)
-            stamp_ms = (1_700_000_000 + (s + 10_000) * 10) * 1000 + i
-            fs, path = TB._fs(spark, target)
-            fs.setTimes(path, stamp_ms, stamp_ms)
-    return written
-
-
-def _setup(spark: SparkSession, sf_dir: str, **kw) -> tuple[B.TablePaths, INC.IncrementalRefresh, DataFrame, str]:
+
+from ..functions import presets
+from ..operators import quality as Q
+from ..plans import batch as B
+from ..plans import jobs as J
+from ..sources import tables as TB
+from . import incremental as INC
+from .live import LiveConditions
+from .replay import lay_out_landing
+
+
+def _setup(spark: SparkSession, tables_dir: str, **settings) -> tuple[B.TablePaths, INC.IncrementalRefresh, DataFrame, str]:
     paths = B.TablePaths.fresh(spark)
-    refresh = INC.IncrementalRefresh(paths.silver, paths.gold, **kw)
-    refresh.start_tables(spark, J.table(spark, sf_dir, "silver_history").select(*presets.SILVER_COLUMNS))
-    lines = J.table(spark, sf_dir, "bronze_lines").select(*(f.name for f in presets.LANDING_LINES_SCHEMA.fields))
-    return paths, refresh, lines, f"{paths.landing}/_checkpoint"
+    refresh = INC.IncrementalRefresh(paths.silver, paths.gold, **settings)
+    refresh.start_tables(spark, J.table(spark, tables_dir, "silver_history").select(*presets.SILVER_COLUMNS))
+    return paths, refresh, J.table(spark, tables_dir, "bronze_lines"), f"{paths.landing}/_checkpoint"
 
 
-def incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
-    paths, refresh, lines, ckpt = _setup(spark, sf_dir)
+def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold after the landed lines were merged batch by batch."""
+    paths, refresh, lines, checkpoint = _setup(spark, tables_dir)
     lay_out_landing(spark, lines, paths.landing + "/zone")
-    INC.run_available(spark, refresh, paths.landing + "/zone", ckpt)
+    INC.run_available(spark, refresh.process_batch, paths.landing + "/zone", checkpoint)
     return TB.read_gold(spark, paths.gold)
 
 
-class _Interrupted(RuntimeError):
-    pass
+_STOPPED = "stopped on purpose inside batch"
 
 
-def run_with_restarts(spark: SparkSession, sf_dir: str) -> tuple[B.TablePaths, INC.IncrementalRefresh]:
-    """Stop after the batch landing up to the anchor commits, fail inside a later batch, restart twice."""
-    paths, refresh, lines, ckpt = _setup(spark, sf_dir)
+def run_with_restarts(spark: SparkSession, tables_dir: str) -> tuple[B.TablePaths, INC.IncrementalRefresh]:
+    """Stop once what landed up to the anchor is committed, fail inside a later batch, and restart twice."""
+    paths, refresh, lines, checkpoint = _setup(spark, tables_dir)
     zone = paths.landing + "/zone"
-    first = lay_out_landing(spark, lines, zone, upto=-1)
-    INC.run_available(spark, refresh, zone, ckpt)
-    second = lay_out_landing(spark, lines, zone, after=max(first), upto=max(first) + 2)
-    seen = {"n": 0}
-
-    def failing(batch, batch_id):
-        seen["n"] += 1
-        if seen["n"] == 2:
+    last = max(lay_out_landing(spark, lines, zone, upto=-1))
+    INC.run_available(spark, refresh.process_batch, zone, checkpoint)
+    last = max(lay_out_landing(spark, lines, zone, after=last, upto=last + 3), default=last)
+    begun = []
+
+    def failing(batch: DataFrame, batch_id: int) -> None:
+        begun.append(batch_id)
+        if len(begun) == 2:
             refresh.merge(batch)
-            raise _Interrupted(f"stopped inside batch {batch_id}")
+            raise RuntimeError(f"{_STOPPED} {batch_id}")
         refresh.process_batch(batch, batch_id)
 
     try:
-        INC.run_available(spark, refresh, zone, ckpt, foreach_batch=failing)
-    except Exception:
-        pass
-    lay_out_landing(spark, lines, zone, after=max(second) if second else max(first))
-    INC.run_available(spark, refresh, zone, ckpt)
+        INC.run_available(spark, failing, zone, checkpoint)
+    except StreamingQueryException as stop:
+        if _STOPPED not in str(stop):
+            raise
+    lay_out_landing(spark, lines, zone, after=last)
+    INC.run_available(spark, refresh.process_batch, zone, checkpoint)
     return paths, refresh
 
 
-def incremental_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
-    paths, _ = run_with_restarts(spark, sf_dir)
+def incremental_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold after a refresh that was stopped and restarted from its checkpoint."""
+    paths, _ = run_with_restarts(spark, tables_dir)
     return TB.read_gold(spark, paths.gold)
 
 
-def streaming_silver_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
-    paths, refresh, lines, ckpt = _setup(spark, sf_dir, refresh_gold=False)
+def streaming_silver_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver after the landed lines were merged batch by batch."""
+    paths, refresh, lines, checkpoint = _setup(spark, tables_dir, refresh_gold=False)
     lay_out_landing(spark, lines, paths.landing + "/zone")
-    INC.run_available(spark, refresh, paths.landing + "/zone", ckpt)
+    INC.run_available(spark, refresh.process_batch, paths.landing + "/zone", checkpoint)
     return TB.read_silver(spark, paths.silver)
 
 
-def streaming_quality_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
-    rules = Q.RuleSet.from_table(J.table(spark, sf_dir, "check_rules"), "silver_default")
-    paths, refresh, lines, ckpt = _setup(spark, sf_dir, refresh_gold=False)
-    refresh.rules = rules
+def streaming_quality_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last of the quality reports stored after each batch."""
+    rules = Q.RuleSet.from_table(J.table(spark, tables_dir, "check_rules"), "silver_default")
+    paths, refresh, lines, checkpoint = _setup(spark, tables_dir, refresh_gold=False, rules=rules, as_of=J.RUN_CLOCK)
     refresh.reports_path = paths.reports
-    refresh.as_of = J.RUN_CLOCK
     lay_out_landing(spark, lines, paths.landing + "/zone")
-    INC.run_available(spark, refresh, paths.landing + "/zone", ckpt)
+    INC.run_available(spark, refresh.process_batch, paths.landing + "/zone", checkpoint)
     return INC.latest_report(spark, paths.reports)
 
 
-def reading_gaps_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+def reading_gaps_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reading gaps maintained from a stream of landed lines, read back at the end."""
-    lines = J.table(spark, sf_dir, "bronze_lines").select(*(f.name for f in presets.LANDING_LINES_SCHEMA.fields))
     root = TB.new_scratch_dir(spark, "gaps")
-    zone = f"{root}/zone"
-    lay_out_landing(spark, lines, zone)
+    lay_out_landing(spark, J.table(spark, tables_dir, "bronze_lines"), f"{root}/zone")
     gaps = INC.StreamingGaps(f"{root}/buckets")
-    q = (
-        INC.landing_stream(spark, zone, max_files_per_trigger=1)
-        .writeStream.foreachBatch(gaps.process_batch)
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    INC.run_available(spark, gaps.process_batch, f"{root}/zone", f"{root}/_checkpoint")
     return gaps.gaps(spark)
+
+
+def live_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each location's latest reading, served from a stream of landed lines."""
+    root = TB.new_scratch_dir(spark, "live")
+    lay_out_landing(spark, J.table(spark, tables_dir, "bronze_lines"), f"{root}/zone")
+    live = LiveConditions(f"{root}/served")
+    INC.run_available(spark, live.process_batch, f"{root}/zone", f"{root}/_checkpoint")
+    return live.conditions(spark)
