@@ -53,10 +53,9 @@ def byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return byte_bpe.token_digests(_table(spark, tables_dir, "documents"), _file("byte_bpe_multi_50k.tiktoken"))
 
 
-def _labelled(spark: SparkSession, tables_dir: str, column: str, learned: Column) -> DataFrame:
-    """Texts with a label, of those documents whose labels may be learned."""
-    labels = _table(spark, tables_dir, "labels").filter(learned).select("doc_id", F.col(column).alias("label")).dropna()
-    return _table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+def _labels(spark: SparkSession, tables_dir: str, column: str, learned: Column) -> DataFrame:
+    """Labels of those documents from which they may be learned."""
+    return _table(spark, tables_dir, "labels").filter(learned).select("doc_id", F.col(column).alias("label")).dropna()
 
 
 def _remainder(parts: int) -> Column:
@@ -65,15 +64,16 @@ def _remainder(parts: int) -> Column:
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of four fifths of the documents."""
-    model = toxicity.fit(_labelled(spark, tables_dir, "toxic", _remainder(5) != 0))
-    found = toxicity.score(_table(spark, tables_dir, "documents"), model)
+    documents = _table(spark, tables_dir, "documents")
+    model = toxicity.fit(documents, _labels(spark, tables_dir, "toxic", _remainder(5) != 0))
+    found = toxicity.score(documents, model)
     return found.select("doc_id", (_remainder(5) == 0).alias("held_out"), "score", "predicted")
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, learned from good documents of two thirds and from unlabelled ones."""
     documents = _table(spark, tables_dir, "documents")
-    good = _labelled(spark, tables_dir, "quality", _remainder(3) != 1).filter("label = 1")
+    good = documents.select("doc_id", "text").join(_labels(spark, tables_dir, "quality", _remainder(3) != 1).filter("label = 1"), "doc_id")
     web = documents.join(_table(spark, tables_dir, "labels").select("doc_id"), "doc_id", "left_anti")
     found = quality.score(documents, quality.fit(good, web))
     return found.select("doc_id", (_remainder(3) == 1).alias("held_out"), "score", "predicted")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterator
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skytally.llm.frames import settle
-from skytally.llm.words import MAX_WORDS, WordIds, joined_ids, text_slices
+from skytally.llm.words import MAX_WORDS, Solved, WordIds, in_a_row, spread_ids, text_slices
 
 CAPACITY = 2048
 #: Free tokens at which a sequence counts as nearly full and is emitted before the last round.
@@ -29,17 +28,18 @@ SLACK = 4
 FAN_IN = 16
 
 #: Words of these characters are lower-cased and split into pieces as the tokenizer itself does.
-_PLAIN = re.compile(r"[\x21-\x7e\xc0-\xd6\xd8-\xf6\xf8-\xff]+")
-_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\xdf-\xf6\xf8-\xff]+|[0-9]|[^\sa-z0-9\xdf-\xf6\xf8-\xff]+")
+_PLAIN = r"^[!-~À-ÖØ-öø-ÿ]*$"
+_PIECE = r"('s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-z0-9ß-öø-ÿ]+)"
 _MARK = "\x01"
 
 
 @lru_cache(maxsize=2)
-def word_ids(tokenizer_json: str) -> WordIds:
-    """Ids of words for a tokenizer that drops white space and lower-cases, kept for a worker's life.
+def word_ids(tokenizer_json: str) -> Callable[[pa.Array], Solved]:
+    """Solves words for a tokenizer that drops white space and lower-cases. What it learns is kept for a worker's life.
 
-    Words are told apart by a mark after each, a piece of its own, so that many are encoded in one
-    call. Pieces of plain words are shared between the words that hold them.
+    Arrow splits plain words into their pieces, so that only distinct pieces, far fewer than words, are
+    looked up one by one. Pieces are told apart by a mark after each, a piece of its own, so that many
+    are encoded in one call.
     """
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
@@ -56,12 +56,21 @@ def word_ids(tokenizer_json: str) -> WordIds:
 
     pieces = WordIds(encode, 2 * MAX_WORDS)
 
-    def by_pieces(words: list[str]) -> list[bytes]:
-        split = [_PIECES.findall(w.lower()) if _PLAIN.fullmatch(w) else [w] for w in words]
-        ids = iter(pieces.of([p for ps in split for p in ps]))
-        return [b"".join(next(ids) for _ in ps) for ps in split]
+    def looked_up(words: pa.Array) -> Solved:
+        return in_a_row(pieces.of(words.to_pylist()))
 
-    return WordIds(by_pieces)
+    def solve(words: pa.Array) -> Solved:
+        is_plain = pc.match_substring_regex(words, _PLAIN)
+        apart = pc.replace_substring_regex(pc.utf8_lower(words.filter(is_plain)), _PIECE, r"\1 ")
+        plain_ids, edges = spread_ids(pc.ascii_split_whitespace(pc.ascii_rtrim_whitespace(apart)), looked_up)
+        odd_ids, odd_starts, odd_counts = looked_up(words.filter(pc.invert(is_plain)))
+        plain = np.asarray(is_plain)
+        starts, counts = np.empty((2, len(words)), dtype=np.int64)
+        starts[plain], counts[plain] = edges[:-1], np.diff(edges)
+        starts[~plain], counts[~plain] = len(plain_ids) + odd_starts, odd_counts
+        return np.concatenate((plain_ids, odd_ids)), starts, counts
+
+    return solve
 
 
 def token_pieces(
@@ -80,9 +89,9 @@ def token_pieces(
         known = word_ids(tokenizer_json)
         for batch in (part for whole in batches for part in text_slices(whole)):
             out = []
-            texts = joined_ids(pc.ascii_split_whitespace(batch.column("text")), known.of)
-            for doc_id, ids in zip(batch.column("id").to_pylist(), texts, strict=True):
-                ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+            all_ids, edges = spread_ids(pc.ascii_split_whitespace(batch.column("text")), known)
+            for doc_id, first, last in zip(batch.column("id").to_pylist(), edges[:-1], edges[1:], strict=True):
+                ids = np.append(all_ids[first:last], np.uint32(end_id)).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start : start + capacity]
                     out.append((doc_id, piece, start, len(part), part.tobytes()))

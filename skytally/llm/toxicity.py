@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skytally.llm.frames import settle
 from skytally.llm.words import hash_strings, mixed, text_slices, word_edges
 
 #: Hashed features; the model has one weight for each at most.
@@ -125,31 +127,42 @@ def _sigmoid(x: float) -> float:
     return 1 / (1 + math.exp(-max(-30.0, min(30.0, x))))
 
 
-def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "label", *, settings: Ftrl = Ftrl(), max_rows: int = MAX_ROWS) -> ToxicityModel:
-    """Learn from texts labelled 0 or 1; rows without a label are left out.
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray, int]]]:
+    """Learner and example of each row, in half the room that 64-bit numbers take."""
+    for batch in (part for whole in batches for part in text_slices(whole)):
+        texts = Features(batch.column("text"))
+        for i, (label, learner) in enumerate(zip(batch.column("label").to_pylist(), batch.column("learner").to_pylist(), strict=True)):
+            features, values = texts.of(i)
+            yield learner, (features.astype(np.int32), values.astype(np.float32), label)
 
-    At most about `max_rows` rows, picked by a hash of the text, are dealt to learners of about
-    `ROWS_PER_LEARNER`, whose weights are averaged. Without any labelled row, all weights are zero.
+
+def fit(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "label",
+    *, settings: Ftrl = Ftrl(), max_rows: int = MAX_ROWS,
+) -> ToxicityModel:
+    """Learn from those `docs` that `labels` marks 0 or 1; labels that are null are left out.
+
+    At most `max_rows` labels, picked by a hash of the id, are sent to the scan of the texts, so that no
+    other text leaves it. They are dealt to learners of about `ROWS_PER_LEARNER`, one at a time in a task,
+    whose weights are averaged. Rows are learned in the order of their ids, so equal tables give equal
+    models. Without any labelled row, all weights are zero.
     """
-    rows = labelled.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label")).dropna()
-    count = rows.count()
-    learners = max(1, min(count, max_rows) // ROWS_PER_LEARNER)
-    draw = F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1 << 30))
-    sample = rows.filter(draw < F.lit(int(min(1.0, max_rows / max(1, count)) * (1 << 30)))).withColumn("learner", F.pmod(draw, F.lit(learners)))
+    draw = F.pmod(F.xxhash64(id_col, F.lit(11)), F.lit(1 << 30))
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"), draw.alias("draw")).dropna()
+    picked = settle(known.orderBy("draw", "id", "label").limit(max_rows))
+    learners = max(1, picked.count() // ROWS_PER_LEARNER)
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    sample = texts.join(F.broadcast(picked), "id").withColumn("learner", F.pmod("draw", F.lit(learners)))
 
     def learner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups: dict[int, list] = {}
-        for batch in (part for whole in batches for part in text_slices(whole)):
-            texts = Features(batch.column("text"))
-            for i, (label, group) in enumerate(zip(batch.column("label").to_pylist(), batch.column("learner").to_pylist(), strict=True)):
-                groups.setdefault(group, []).append((*texts.of(i), label))
-        for examples in groups.values():
-            weights, bias = learn(examples, settings)
+        for _, own in groupby(_examples(batches), key=lambda x: x[0]):
+            weights, bias = learn([example for _, example in own], settings)
             used = np.flatnonzero(weights)
             yield pa.record_batch([np.append(used, -1), np.append(weights[used], bias)], ["feature", "weight"])
 
-    parts = sample.repartition(learners, "learner").mapInArrow(learner, "feature long, weight double")
-    found = parts.groupBy("feature").agg((F.sum("weight") / learners).alias("weight")).toPandas().sort_values("feature")
+    dealt = sample.repartitionByRange(learners, "learner").sortWithinPartitions("learner", "id", "label", "text")
+    parts = dealt.mapInArrow(learner, "feature long, weight double")
+    found = parts.groupBy("feature").agg((F.sum(F.col("weight").cast("decimal(38,18)")).cast("double") / learners).alias("weight")).toPandas().sort_values("feature")
     own = found["feature"] >= 0
     return ToxicityModel(
         found.loc[own, "feature"].to_numpy(), found.loc[own, "weight"].to_numpy(), float(found.loc[~own, "weight"].sum())

@@ -43,19 +43,30 @@ class WordIds:
         return list(map(self.known.__getitem__, words))
 
 
-def joined_ids(lists: pa.ListArray, ids_of: Callable[[list[str]], list[bytes]]) -> list[np.ndarray]:
-    """For each list of words, the ids of its words one after another."""
+#: Ids of distinct words: all of them one after another, and where those of each word start and how many there are.
+Solved = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def in_a_row(found: list[bytes]) -> Solved:
+    """Ids given as bytes per word."""
+    counts = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
+    return np.frombuffer(b"".join(found), dtype="<u4"), np.cumsum(counts) - counts, counts
+
+
+def spread_ids(lists: pa.ListArray, solve: Callable[[pa.Array], Solved]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all lists of words one after another, and where each list's begin. Each distinct word is solved once."""
     coded = lists.flatten().dictionary_encode()
     codes = np.asarray(coded.indices, dtype=np.int64)
-    found = ids_of(coded.dictionary.to_pylist())
-    counts = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
-    flat = np.frombuffer(b"".join(found), dtype="<u4")
-    starts = np.cumsum(counts) - counts
+    flat, starts, counts = solve(coded.dictionary)
     n = counts[codes]
     ends = np.cumsum(n)
     ids = flat[np.repeat(starts[codes] - (ends - n), n) + np.arange(int(ends[-1]) if len(ends) else 0)]
-    words = np.asarray(lists.offsets, dtype=np.int64) - lists.offsets[0].as_py()
-    edges = np.concatenate(([0], ends))[words]
+    return ids, np.concatenate(([0], ends))[word_edges(lists)]
+
+
+def joined_ids(lists: pa.ListArray, ids_of: Callable[[list[str]], list[bytes]]) -> list[np.ndarray]:
+    """For each list of words, the ids of its words one after another."""
+    ids, edges = spread_ids(lists, lambda words: in_a_row(ids_of(words.to_pylist())))
     return [ids[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)]
 
 

@@ -257,7 +257,7 @@ def test_toxicity_finds_made_up_insults(spark):
     rng = random.Random(6)
     texts = [" ".join(_prose(rng, 80) + (["blorf", f"snarg{rng.randrange(99)}"] * 2 if i % 4 == 0 else [])) for i in range(800)]
     rows = spark.createDataFrame([(i, t, int(i % 4 == 0)) for i, t in enumerate(texts)], "doc_id long, text string, label int")
-    model = toxicity.fit(rows.filter("doc_id < 600"))
+    model = toxicity.fit(rows, rows.filter("doc_id < 600"))
     held = toxicity.score(rows.filter("doc_id >= 600").unionByName(spark.createDataFrame([(900, None, 0), (901, "", 0)], rows.schema)), model).collect()
     assert len(held) == 202
     assert sum(r.predicted == (r.doc_id % 4 == 0 and r.doc_id < 800) for r in held) >= 0.97 * len(held)
