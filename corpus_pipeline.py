@@ -19,7 +19,7 @@ from skytally.sources.tables import new_scratch_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without those that a classifier, learned from the labelled ones, calls toxic."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("label")).dropna()
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit(docs, labels)
     return docs.filter(toxicity.score_of(F.col("text"), model) < 0.5)
 
 
@@ -37,7 +37,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages of 50 words or more that an earlier one holds, too."""
-    found = substring_dedup.remove_repeats(docs, with_text=True, keep=("lang", "source"))
+    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
+    found = substring_dedup.remove_repeats(docs, with_text=True, keep=others)
     cut = found.withColumn("text", F.col("kept_text")).withColumn("n_chars", F.char_length("text").cast("long"))
     return cut.select(docs.columns)
 
