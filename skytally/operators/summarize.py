@@ -97,6 +97,34 @@ def gold_versions(
     return _gold_rows(parts.withColumns(so_far | times), keys, measures, "valid_from", "valid_to")
 
 
+#: Monthly measures over Gold rows.
+_MONTHLY = (
+    ("avg_temp_c", "avg", "avg_temp_c", 1),
+    ("max_temp_c", "max", "max_temp_c", 1),
+    ("min_temp_c", "min", "min_temp_c", 1),
+    ("avg_us_aqi", "avg", "avg_us_aqi", 0),
+)
+
+
+def monthly_rollup(gold: DataFrame) -> DataFrame:
+    """Monthly figures per location, per country and overall, each Gold row counting once.
+
+    Columns that a level does not group by are null; `level` tells such groups from those of null names.
+    """
+    unnamed = F.lit(None).cast("string")
+    levels = F.array(
+        F.struct(F.lit("location").alias("level"), "country", "city"),
+        F.struct(F.lit("country").alias("level"), "country", unnamed.alias("city")),
+        F.struct(F.lit("all").alias("level"), unnamed.alias("country"), unnamed.alias("city")),
+    )
+    keys = ("level", "month", "country", "city")
+    rows = gold.select(F.trunc("ingestion_date", "month").alias("month"), F.explode(levels).alias("_l"), *(c for c, *_ in _MONTHLY), "extreme_weather_flag")
+    named = rows.select("_l.level", "month", "_l.country", "_l.city", *(c for c, *_ in _MONTHLY), "extreme_weather_flag")
+    totals = named.groupBy(*keys).agg(*_measure_aggs(_MONTHLY), F.count(F.lit(1)).alias("location_days"), F.count_if("extreme_weather_flag").alias("extreme_days"))
+    months = totals.select(*keys, "location_days", *(_rounded(out, how, d) for out, how, _, d in _MONTHLY), "extreme_days")
+    return months.select(*months.columns[:-1], X.aqi_category("avg_us_aqi").alias("aqi_category"), "extreme_days")
+
+
 def reading_aqi_category(silver: DataFrame) -> DataFrame:
     """Band each reading's raw AQI; null and NaN are the top band."""
     return silver.select("city", "ingested_at", "us_aqi", X.aqi_category("us_aqi").alias("aqi_category"))

@@ -8,7 +8,7 @@ and the small bookkeeping counts the jobs report.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,7 @@ from ..operators import quality as Q
 from ..operators import refine as R
 from ..operators import summarize as S
 from ..sources import api as A
+from ..sources import calls as C
 from ..sources import landing as L
 from ..sources import recordings as REC
 from ..sources import tables as TB
@@ -268,7 +269,9 @@ def local_demo(
 # ---------------------------------------------------------------- ingestion
 
 
-def ingest_run(accepted: DataFrame, exchanges: DataFrame, landing_path: str) -> tuple[DataFrame, DataFrame]:
+def ingest_run(
+    accepted: DataFrame, exchanges: DataFrame, landing_path: str, addresses: Mapping[str, str] = presets.ENDPOINT_BASE_URLS
+) -> tuple[DataFrame, DataFrame]:
     """Land one envelope per successful (run, accepted location); return failures and counts.
 
     The judged exchanges are materialized once in the checkpoint directory, so the
@@ -276,27 +279,24 @@ def ingest_run(accepted: DataFrame, exchanges: DataFrame, landing_path: str) ->
     """
     TB.scratch_root(accepted.sparkSession)
     outcomes = A.ingest_outcomes(exchanges).checkpoint(eager=True)
-    L.land_json_lines(A.envelope_lines(A.bronze_envelopes(accepted, outcomes)), landing_path)
+    L.land_json_lines(A.envelope_lines(A.bronze_envelopes(accepted, outcomes, addresses)), landing_path)
     return A.ingest_failures(outcomes), A.ingest_summary(outcomes)
 
 
-def live_ingest_run(
+def live_ingest(
     accepted: DataFrame,
     landing_path: str,
     run_id: int,
     *,
-    transport: A.Transport = A.urllib_transport,
-    partitions: int | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Call both endpoints for every accepted location and land the successes.
+    transport: C.Transport | None = None,
+    addresses: Mapping[str, str] = presets.ENDPOINT_BASE_URLS,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Call both endpoints for every accepted location, over HTTP unless told otherwise, and land the successes.
 
-    The calls are materialized once in the checkpoint directory before anything reads
-    them, so a retried task or a second action never calls the endpoints again.
-    Returns the failure rows and the written/requested counts.
+    Returns the exchanges, the failed locations and the written/requested counts.
     """
-    TB.scratch_root(accepted.sparkSession)
-    calls = A.fetch_live(accepted, run_id, transport=transport, partitions=partitions).checkpoint(eager=True)
-    return ingest_run(accepted, calls, landing_path)
+    exchanges = C.call_endpoints(accepted, run_id, transport or C.over_http(), addresses)
+    return exchanges, *ingest_run(accepted, exchanges, landing_path, addresses)
 
 
 def hourly_cycle(

@@ -1,26 +1,7 @@
 -- Extreme readings with the same number of calm ones before them in their city form an episode.
-WITH rules AS (
-  SELECT check_name, column_name, low, high FROM check_rules
-  WHERE rule_set = 'silver_default' AND check_name IN ('completeness', 'value_ranges')
-), rows AS (
-  SELECT row_number() OVER () AS id, * FROM (
-    SELECT *, NULL AS landed_at, NULL AS line_id FROM silver_history
-    UNION ALL BY NAME SELECT * FROM {{silver_clean}}
-  )
-), fields AS (
-  UNPIVOT (SELECT id, coalesce(CAST(COLUMNS(* EXCLUDE (id, landed_at, line_id)) AS VARCHAR), '<null>') FROM rows)
-  ON COLUMNS(* EXCLUDE id) INTO NAME column_name VALUE held
-), bad AS (
-  SELECT DISTINCT id FROM fields JOIN rules USING (column_name)
-  WHERE CASE check_name
-    WHEN 'completeness' THEN held IN ('<null>', 'nan')
-    ELSE held <> 'nan' AND (try_cast(held AS DOUBLE) < low OR try_cast(held AS DOUBLE) > high) END
-), once AS (
-  SELECT city, ingested_at, nullif(temperature_c, 'nan') AS t, nullif(wind_speed_kmh, 'nan') AS w FROM rows ANTI JOIN bad USING (id)
+WITH once AS (
+  SELECT city, ingested_at, nullif(temperature_c, 'nan') AS t, nullif(wind_speed_kmh, 'nan') AS w FROM {{vetted_readings}}
   WHERE city IS NOT NULL AND ingested_at IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY city, ingested_at ORDER BY line_id IS NOT NULL, landed_at, line_id,
-    country NULLS LAST, latitude NULLS LAST, longitude NULLS LAST, ingestion_date NULLS LAST, temperature_c NULLS LAST,
-    humidity_pct NULLS LAST, wind_speed_kmh NULLS LAST) = 1
 ), flagged AS (
   SELECT *, coalesce(t >= 40, FALSE) OR coalesce(t <= -20, FALSE) OR coalesce(w >= 60, FALSE) AS extreme FROM once
 ), numbered AS (

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import presets
 from ..operators import diagnostics as D
-from ..operators import episodes
+from ..operators import episodes, over_time
 from ..operators import quality as Q
 from ..operators import refine as R
 from ..operators import summarize as S
@@ -258,14 +259,15 @@ def _rebuilt(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.rebuilt_readings(_silver(spark, tables_dir), R.silver_rows(_lines(spark, tables_dir)))
 
 
-def _vetted(spark: SparkSession, tables_dir: str) -> DataFrame:
+def vetted_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per reading key among the stored and landed rows that break no default rule."""
     clean = R.silver_clean(R.silver_flatten(_lines(spark, tables_dir)))
     return vetted.vetted_readings(clean, _silver(spark, tables_dir), _rule_set(spark, tables_dir, "silver_default").rules)
 
 
 def extreme_weather_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unbroken runs of extreme readings per city, among the readings that pass the default rules."""
-    return episodes.extreme_episodes(_vetted(spark, tables_dir))
+    return episodes.extreme_episodes(vetted_readings(spark, tables_dir))
 
 
 def conformed_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -294,6 +296,34 @@ def gold_publish_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publishing.gold_diff(S.gold_daily(_silver(spark, tables_dir)), S.gold_daily(_rebuilt(spark, tables_dir)))
 
 
+def reading_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of each landed line on its way into Silver."""
+    return publishing.reading_trace(_lines(spark, tables_dir), _silver(spark, tables_dir))
+
+
+def silver_add_weather_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merged Silver table replaced by one that also holds the weather code."""
+    path = B.seed_silver(_silver(spark, tables_dir), TB.new_scratch_dir(spark, "silver"))
+    widened = publishing.with_weather_code(_lines(spark, tables_dir), TB.read_silver(spark, path))
+    TB.table_overwrite(widened, path, partition_by=[presets.SILVER_PARTITION])
+    return TB.read_table(spark, path, T.StructType([*presets.SILVER_SCHEMA.fields, T.StructField("weather_code", T.DoubleType())]))
+
+
+def dashboard_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly figures per location, country and overall, from the Gold of the quarantined refresh."""
+    return S.monthly_rollup(quarantined_refresh(spark, tables_dir))
+
+
+def hourly_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every location's conditions at each full hour."""
+    return over_time.hourly_snapshot(_rebuilt(spark, tables_dir))
+
+
+def reading_plausibility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vetted temperature against its location's past week."""
+    return over_time.reading_plausibility(vetted_readings(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- quality
 
 

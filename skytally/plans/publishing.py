@@ -49,6 +49,42 @@ def gold_history(lines: DataFrame, stored: DataFrame) -> DataFrame:
     return S.gold_versions(before.unionByName(first_arrivals(lines, stored)), "refresh_hour")
 
 
+def reading_trace(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """What became of each landed line: unreadable, no_temperature, repeat, stored or inserted.
+
+    `kept_line_id` is the line that stands for the same reading, null where there is none.
+    """
+    whole = lines.withColumn("_whole", X.is_json_object("line"))
+    flat = R.silver_flatten(whole, keep=("line_id", "landed_at", "_whole"))
+    first = F.min(F.struct("landed_at", "line_id")).alias("_first")
+    kept = R.silver_clean(flat).groupBy(F.col("city").alias("_city"), F.col("ingested_at").alias("_at")).agg(first)
+    held = stored.select(F.col("city").alias("_s_city"), F.col("ingested_at").alias("_s_at")).distinct().withColumn("_held", F.lit(True))
+    known = F.col("_city").eqNullSafe(F.col("_s_city")) & F.col("_at").eqNullSafe(F.col("_s_at"))
+    fates = kept.join(held, known, "left").select("_city", "_at", F.col("_first.line_id").alias("_kept"), "_held")
+    same = F.col("temperature_c").isNotNull() & F.col("city").eqNullSafe(F.col("_city")) & F.col("ingested_at").eqNullSafe(F.col("_at"))
+    fate = (
+        F.when(~F.col("_whole"), "unreadable")
+        .when(F.col("temperature_c").isNull(), "no_temperature")
+        .when(F.col("_kept") != F.col("line_id"), "repeat")
+        .when(F.col("_held"), "stored")
+        .otherwise("inserted")
+    )
+    return flat.join(fates, same, "left").select("line_id", "city", "ingested_at", fate.alias("fate"), F.col("_kept").alias("kept_line_id"))
+
+
+def with_weather_code(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Stored Silver and the readings that a merge inserts, each with the weather code of its landed line.
+
+    A stored reading takes the code of the line that the transform keeps for its city and time, whatever
+    that line's other values; without such a line, or without a city or time, it has none.
+    """
+    paths = (*presets.MEASURE_PATHS, ("weather_code", "weather_raw.current.weather_code"))
+    kept = R.earliest_landed(R.silver_clean(R.silver_flatten(lines, paths)), also=("weather_code",)).drop("line_id")
+    codes = kept.select(*presets.READING_KEY, "weather_code")
+    known = stored.select(*presets.SILVER_COLUMNS).join(codes, list(presets.READING_KEY), "left")
+    return known.select(*presets.SILVER_COLUMNS, "weather_code").unionByName(TB.new_readings(kept, stored, prune=False))
+
+
 def gold_diff(published: DataFrame, candidate: DataFrame, keys: Sequence[str] = presets.GOLD_KEYS) -> DataFrame:
     """Rows that a candidate table adds, removes or changes, with the names of the changed columns.
 

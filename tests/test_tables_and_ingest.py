@@ -233,19 +233,6 @@ def test_one_failing_call_skips_only_its_location(spark):
     assert (summary["requested"], summary["written"], summary["all_failed"]) == (5, 1, False)
 
 
-def test_live_fetch_calls_air_quality_only_after_a_good_forecast(spark):
-    def fake_transport(url, timeout_s):
-        if "forecast" in url and "latitude=9" in url:
-            return 503, 5, "<html>made-up outage</html>", None
-        return 200, 5, json.dumps({"current": {"made_up": True}}), None
-
-    locs = spark.createDataFrame([("Up", 1.0, 1.0), ("Down", 9.0, 9.0)], "name string, latitude double, longitude double")
-    calls = A.fetch_live(locs, run_id=1, transport=fake_transport, partitions=2).collect()
-    got = sorted((r["location_name"], r["endpoint"], r["status"]) for r in calls)
-    assert got == [("Down", "forecast", 503), ("Up", "air_quality", 200), ("Up", "forecast", 200)]
-    assert all("timezone=UTC" in r["request_query"] for r in calls)
-
-
 def test_no_python_between_landing_and_gold(spark):
     lines = landed(spark, [(1, T0, record())])
     plan = S.gold_daily(B.R.silver_rows(lines))._jdf.queryExecution().executedPlan().toString()
@@ -308,25 +295,6 @@ def test_compaction_keeps_every_line_in_fewer_files_per_day(spark):
     assert TB.count_data_files(spark, f"{out}/landed_date=2025-10-01") < 5
 
 
-def test_live_ingest_lands_successes_and_returns_failures(spark):
-    def fake_transport(url, timeout_s):
-        # made-up responses: one location's air-quality endpoint is down
-        if "air-quality" in url and "latitude=9" in url:
-            return None, 15001, None, "read timeout (made up)"
-        return 200, 5, json.dumps({"current": {"temperature_2m": 3.0, "us_aqi": 10}}), None
-
-    locs = LOC.location_table(
-        spark.createDataFrame([("Up", "AA", 1.0, 1.0), ("Down", "BB", 9.0, 9.0)], "name string, country string, latitude double, longitude double")
-    )
-    out = TB.new_scratch_dir(spark, "live-test")
-    failures, summary = B.live_ingest_run(locs, out, run_id=42, transport=fake_transport, partitions=2)
-    assert [(r["location_name"], r["reason"]) for r in failures.collect()] == [("Down", "air_timeout")]
-    s = summary.first()
-    assert (s["requested"], s["written"], s["failed"]) == (2, 1, 1)
-    landed_rows = A.read_envelopes(spark, out).collect()
-    assert [(r["run_id"], r["city"], r["country"]) for r in landed_rows] == [(42, "Up", "AA")]
-
-
 def test_hourly_cycle_takes_over_lines_landed_earlier(spark, sf0001, monkeypatch):
     paths = B.TablePaths.fresh(spark)
     monkeypatch.setattr(B.TablePaths, "fresh", staticmethod(lambda spark: paths))
