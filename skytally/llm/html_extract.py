@@ -17,7 +17,8 @@ from skytally.llm.words import text_slices
 
 #: Elements whose content is never text of the page.
 HIDDEN = frozenset(
-    "script style noscript template svg math foreignobject iframe object canvas video audio select textarea button title".split()
+    "script style noscript template svg annotation annotation-xml foreignobject iframe object canvas video audio select textarea "
+    "button title".split()
 )
 #: Elements whose text is raw up to their own end tag.
 RAW = frozenset("script style textarea title iframe noscript".split())
@@ -38,6 +39,10 @@ ASIDE_WORDS = frozenset(
     "social newsletter subscribe signup login search comment comments reply replies disqus footer pagination pager "
     "complementary contentinfo".split()
 )
+#: Elements that are text of their own. Their names say what they look like, not that they are no part of the article.
+TEXTS = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote figcaption".split())
+#: Words that may stand beside such a mark in an id. Other ids inside an article are made from its headings.
+PLACES = frozenset("section box block area list wrapper wrap container bar panel inner outer buttons links top bottom".split())
 #: Those of them that can outgrow the article or hold articles of their own.
 FIRM = frozenset("nav aside footer header menu search comment comments reply replies disqus related recommended".split())
 #: Elements that the start of another one ends, up to the given containers.
@@ -47,7 +52,7 @@ _ENDED_BY = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>|[^<]++|<""", re.S
 )
-_MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_MARKS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _PUNCTUATION = re.compile(r"""[.,;:!?…。，、！？；：]""")
 
 #: Weights that smooth the ratios of neighbouring blocks.
@@ -76,9 +81,11 @@ def _aside(tag: str, attributes: str, inside: tuple[str, ...]) -> Aside | None:
     if tag in {"html", "body", "article", "main"}:
         return None
     names = {tag} if tag in ASIDE or (tag == "header" and not {"article", "main"} & set(inside)) else set()
-    if attributes:
-        named = " ".join("".join(m) for m in _MARKS.findall(attributes))
-        names |= ASIDE_WORDS & set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", named).lower()))
+    if attributes and tag not in TEXTS:
+        for kind, *value in _MARKS.findall(attributes):
+            words = set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", "".join(value)).lower())) - {""}
+            if kind.lower() != "id" or not {"article", "main"} & set(inside) or words <= ASIDE_WORDS | PLACES:
+                names |= ASIDE_WORDS & words
     return Aside(bool(names & FIRM)) if names else None
 
 
@@ -127,8 +134,11 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
                     hidden.append((tag, len(stack)))
             elif opened := [k for k, (t, _) in enumerate(hidden) if t == tag]:
                 del hidden[opened[-1] :]
-        elif tag == "br" or tag in VOID:
-            text.append(" ")
+        elif tag in VOID:
+            if tag == "hr":
+                flush()
+            elif tag == "br":
+                text.append(" ")
         elif tag in BLOCKS:
             flush()
             names = [t for t, _ in stack]
@@ -136,7 +146,7 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
                 if tag in names:
                     close(len(names) - 1 - names[::-1].index(tag))
                 continue
-            if tag in {"article", "main"} or (hidden and hidden[-1][0] in {"svg", "math"}):
+            if tag in {"article", "main"} or (hidden and hidden[-1][0] == "svg"):
                 hidden.clear()
             if "p" in names:
                 close(names.index("p"))
