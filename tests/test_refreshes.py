@@ -133,7 +133,7 @@ def test_corrections_do_not_depend_on_runs(spark, cuts):
 
 def test_imported_files_keep_their_times_and_bad_ones_are_named(spark):
     indented = json.dumps(json.loads(record(city="A")), indent=2).replace("\n", "\r\n")
-    files = [("b.json", T0, "﻿" + indented), ("a.json", T0, record(city="A", temp=7.0)), ("cut.json", T0, indented[:-3]), ("two.json", T0, record() + record()), ("list.json", T0, "[1]")]
+    files = [("b.json", T0, "\ufeff" + indented), ("a.json", T0, record(city="A", temp=7.0)), ("cut.json", T0, indented[:-3]), ("two.json", T0, record() + record()), ("list.json", T0, "[1]")]
     table = spark.createDataFrame(files, "file_name string, modified_at timestamp, body string")
     paths = B.TablePaths.fresh(spark)
     for count in (1, 1):
