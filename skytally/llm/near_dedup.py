@@ -27,6 +27,9 @@ LEADER_BANDS = 3
 #: Sets of a crowd whose common shingles make its centre; the centre decides speed, not results.
 CENTRE_SETS = 60
 
+#: Sets compared with their centre at once.
+SLICE_SETS = 256
+
 _draw = np.random.default_rng(20240229)
 _A = _draw.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _B = _draw.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)
@@ -72,6 +75,11 @@ def least_matches(similarity: float, miss: float = MISS) -> np.ndarray:
     return np.array(out)
 
 
+def row_slices(batch: pa.RecordBatch, rows: int = SLICE_SETS) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into ones of few rows."""
+    return (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
+
+
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
 
@@ -217,7 +225,7 @@ def _crowd_links(sets: DataFrame, large: DataFrame, links: DataFrame, percent: i
     )
 
     def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in row_slices(whole)):
             parts = []
             for row in zip(*(batch.column(c) for c in ("id", "crowd", "shingles", "centre")), strict=True):
                 own, crowd = row[0].as_py(), row[1].as_py()

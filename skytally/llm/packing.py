@@ -34,15 +34,23 @@ _MARK = "\x01"
 
 
 @lru_cache(maxsize=2)
+def _tokenizer(tokenizer_json: str) -> Tokenizer:
+    """The tokenizer, read once in a worker's life."""
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
 def word_ids(tokenizer_json: str) -> Callable[[pa.Array], Solved]:
-    """Solves words for a tokenizer that drops white space and lower-cases. What it learns is kept for a worker's life.
+    """Solves words for a tokenizer that drops white space and lower-cases, and remembers them as long as it lives.
+
+    A task makes its own, so that workers, which live on between tasks, do not hold what the last one learned.
 
     Arrow splits plain words into their pieces, so that only distinct pieces, far fewer than words, are
     looked up one by one. Pieces are told apart by a mark after each, a piece of its own, so that many
     are encoded in one call.
     """
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
+    tokenizer = _tokenizer(tokenizer_json)
     (mark,) = tokenizer.encode(_MARK, add_special_tokens=False).ids
 
     def encode(words: list[str]) -> list[bytes]:
