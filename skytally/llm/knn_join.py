@@ -15,7 +15,7 @@ from skytally.llm.frames import settle
 
 #: Pivots at most; their vectors and the summaries of their cells go to every task.
 MAX_PIVOTS = 512
-#: Data rows and queries that meet in one task.
+#: Data rows and queries that meet in one task, about.
 BLOCK_ROWS, BLOCK_QUERIES = 20_000, 20_000
 
 
@@ -52,12 +52,13 @@ def top_k(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector_c
     All rows are grouped by their nearest pivot. A cell's summary holds its radius, its size and
     the k + 1 members nearest to the pivot. As q.x lies within |q| * |x - p| of q.p, the summaries
     give each query a score that k others reach, and for each cell the most it can offer. A query
-    is sent only to cells that can offer enough, and each is solved there in blocks.
+    is sent only to cells that can offer enough, and each is solved there in blocks. A cell's data is
+    copied once for every `BLOCK_QUERIES` queries sent to it, and not at all if there are none.
     """
     rows = vectors.select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"), is_query.alias("asks")
     ).filter("id is not null and v is not null")
-    size = rows.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("v")).alias("d"), F.count_if("asks").alias("q")).first()
+    size = rows.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("v")).alias("d")).first()
     dimensions = size["d"] or 0
     schema = f"query_id long, {id_col} long, score double"
     pivots = max(1, min(MAX_PIVOTS, round(math.sqrt(size["n"]) / 2)))
@@ -79,32 +80,44 @@ def top_k(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector_c
     close = close.select("cell", "away").toPandas()
     of, counts, radius = (cells[c].to_numpy() for c in ("cell", "n", "radius"))
     close_cell, close_away = close["cell"].to_numpy(), close["away"].to_numpy()
-    parts = max(1, math.ceil((size["q"] or 0) / BLOCK_QUERIES))
     blocks = np.maximum(1, -(-counts // BLOCK_ROWS)).astype(np.int64)
 
+    def admitted(batch: pa.RecordBatch) -> np.ndarray:
+        """Which cells can offer enough, by query."""
+        x = _matrix(batch.column("v"), dimensions)
+        norm = np.sqrt((x**2).sum(axis=1))[:, None] * (1 + 1e-9)
+        centre = x @ centres.T
+        sure = np.sort(centre[:, close_cell] - norm * close_away, axis=1)
+        enough = sure[:, -(k + 1)] if sure.shape[1] > k else np.full(len(x), -np.inf)  # one of them may be the query
+        return centre[:, of] + norm * radius >= enough[:, None] - 1e-6 * (1 + np.abs(enough[:, None]))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([of, admitted(batch).sum(axis=0)], ["cell", "n"])
+
+    asking = placed.filter("asks").select("id", "v")
+    asked = dict(asking.mapInArrow(counted, "cell long, n long").groupBy("cell").agg(F.sum("n")).collect())
+    parts = np.array([math.ceil(asked.get(cell, 0) / BLOCK_QUERIES) for cell in of.tolist()], dtype=np.int64)
+
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = _matrix(batch.column("v"), dimensions)
-            norm = np.sqrt((x**2).sum(axis=1))[:, None] * (1 + 1e-9)
-            centre = x @ centres.T
-            sure = np.sort(centre[:, close_cell] - norm * close_away, axis=1)
-            enough = sure[:, -(k + 1)] if sure.shape[1] > k else np.full(len(x), -np.inf)  # one of them may be the query
-            admitted = centre[:, of] + norm * radius >= enough[:, None] - 1e-6 * (1 + np.abs(enough[:, None]))
-            query, cell = np.nonzero(admitted)
+            query, cell = np.nonzero(admitted(batch))
             again = blocks[cell]
             query, cell = np.repeat(query, again), np.repeat(cell, again)
             block = np.arange(len(query)) - np.repeat(np.cumsum(again) - again, again)
             taken = pa.array(query)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(taken), batch.column("v").take(taken), pa.array(of[cell]), pa.array(block)], names=["id", "v", "cell", "block"]
-            )
-
-    blocks_of = F.element_at(F.create_map(*[F.lit(int(x)) for pair in zip(of, blocks, strict=True) for x in pair]), F.col("cell").cast("int")) if len(of) else F.lit(1)
-    part = F.pmod(F.xxhash64("id", F.lit(3)), F.lit(parts))
-    queries = placed.filter("asks").select("id", "v").mapInArrow(sent, "id long, v array<double>, cell long, block long").withColumn("part", part)
-    data = placed.select(
-        "id", "v", "cell", F.pmod(F.xxhash64("id", F.lit(5)), blocks_of).alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part")
-    )
+            places = [pa.array(c) for c in (of[cell], block, parts[cell])]
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(taken), batch.column("v").take(taken), *places], names=["id", "v", "cell", "block", "parts"])
+
+    def by_cell(values: np.ndarray) -> Column:
+        pairs = [F.lit(x) for pair in zip(of.tolist(), values.tolist(), strict=True) for x in pair]
+        return F.element_at(F.create_map(*pairs), F.col("cell")) if pairs else F.lit(1)
+
+    queries = asking.mapInArrow(sent, "id long, v array<double>, cell long, block long, parts long")
+    queries = queries.withColumn("part", F.pmod(F.xxhash64("id", F.lit(3)), F.col("parts"))).drop("parts")
+    block = F.pmod(F.xxhash64("id", F.lit(5)), by_cell(blocks)).alias("block")
+    copies = F.sequence(F.lit(0).cast("long"), by_cell(parts) - 1)
+    data = placed.filter(by_cell(parts) > 0).select("id", "v", "cell", block, F.explode(copies).alias("part"))
 
     def solved(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if not len(asking) or not len(held):

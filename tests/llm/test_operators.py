@@ -102,7 +102,11 @@ def test_repeated_passages_equal_brute_force(spark):
     assert rows == expected and sum(r[2] for r in rows) > 100
 
 
-def test_top_k_equals_brute_force(spark):
+@pytest.mark.parametrize("block", [20_000, 4])
+def test_top_k_equals_brute_force(spark, monkeypatch, block):
+    """With small blocks, cells are cut and copied for several groups of queries."""
+    monkeypatch.setattr(knn_join, "BLOCK_ROWS", 10 * block)
+    monkeypatch.setattr(knn_join, "BLOCK_QUERIES", block)
     rng = np.random.default_rng(2)
     vectors = rng.integers(-9, 9, (300, 6))
     vectors[50:150] = vectors[50]  # many equal vectors, so ties go by id
