@@ -199,8 +199,9 @@ def pack(items: DataFrame, length: str = "length", *, capacity: int = CAPACITY,
     nodes is packed anew, until one node emits all that is left. A node sees only how many items of
     each length there are, at most `capacity` numbers per child, and the items take their places by
     their number within node and length. Items share a sequence only whole, offsets leave no gap,
-    and an empty table gives an empty result.
+    and an empty table gives an empty result. Columns already named `sequence_id` or `offset` are replaced.
     """
+    items = items.drop("sequence_id", "offset")
     names = items.columns
     nodes = max(1, items.rdd.getNumPartitions())
     alone = nodes == 1

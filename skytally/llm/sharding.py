@@ -41,9 +41,12 @@ def assign_shards(
     from 0 without gaps, in an order that depends on the rows alone. Rows with equal keys share a
     shard and get slots of their own; a null key hashes like any other value.
 
+    Columns of `df` with one of these three names are replaced; the key may not be one of them.
+
     Slots are numbered in buckets of about `rows_per_bucket` rows and shifted by the sizes of the
     buckets before, so no task holds a whole shard.
     """
+    df = df.drop("shard", "slot", "grown_shard")
     n = len(weights)
     scored = (
         df.withColumn("_costs", rendezvous_scores(F.col(key), [*weights, new_weight]))

@@ -119,6 +119,16 @@ def test_top_k_equals_brute_force(spark, monkeypatch, block):
     assert knn_join.top_k(df.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_result_columns_replace_those_of_the_same_name(spark):
+    df = spark.range(50).select("id", F.lit(7).alias("shard"), F.lit("x").alias("slot"), F.lit(900).cast("long").alias("length"), F.lit("y").alias("offset"))
+    placed = sharding.assign_shards(df, "id", [1.0, 1.0])
+    assert placed.columns == ["id", "length", "offset", "shard", "slot", "grown_shard"]
+    assert {r.shard for r in placed.collect()} == {0, 1}
+    packed = packing.pack(df)
+    assert packed.columns == ["id", "shard", "slot", "length", "sequence_id", "offset"]
+    assert sorted(r.offset for r in packed.collect()) == [0] * 25 + [900] * 25
+
+
 def test_shards_move_only_into_the_new_one(spark):
     df = spark.range(6000).withColumn("shard_name", F.lit("x"))
     rows = sharding.assign_shards(df, "id", [1.0, 1.0, 2.0], rows_per_bucket=200).collect()
