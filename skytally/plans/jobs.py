@@ -149,6 +149,7 @@ def bronze_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bronze_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = TB.new_scratch_dir(spark, "landing-compacted")
+    L.store_by_day(_lines(spark, tables_dir), out)
     L.bronze_compaction(_lines(spark, tables_dir), out)
     return L.read_compacted(spark, out)
 

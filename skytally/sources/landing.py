@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import expressions as X
 from ..functions import presets
+from . import tables as TB
 
 
 class SchemaDriftError(ValueError):
@@ -312,26 +313,29 @@ def compaction_plan(lines: DataFrame, target_file_bytes: int = 128 << 20) -> Dat
     )
 
 
-def bronze_compaction(lines: DataFrame, out_path: str, target_file_bytes: int = 128 << 20) -> None:
-    """Rewrite the landing zone into fewer, larger files per landing day.
+def store_by_day(lines: DataFrame, path: str) -> None:
+    """Add lines to a zone with one folder per landing day, in as many files as the tasks that write them."""
+    dated = lines.select("line_id", "line", X.utc_date("landed_at").alias("landed_date"))
+    dated.write.mode("append").partitionBy("landed_date").parquet(path)
+
+
+def bronze_compaction(lines: DataFrame, path: str, target_file_bytes: int = 128 << 20) -> None:
+    """Replace the files of each landing day in the zone at `path` by fewer, larger ones.
 
     Lines keep their id and exact text. Each day is spread over `files_after`
     files by a hash of the line id, so one huge day is written by many tasks and no
-    file mixes days. The output goes to a new location; readers switch to it as a
-    whole, so they never see old and new files of a day together.
+    file mixes days. All new files are staged first and then take the place of their
+    day's old ones by renames, so readers never see old and new files of a day
+    together. `lines` must hold every line of its landing days; other days stay as they are.
     """
-    plan = compaction_plan(lines, target_file_bytes)
+    plan = compaction_plan(lines, target_file_bytes).persist()
     dated = lines.select("line_id", "line", X.utc_date("landed_at").alias("landed_date"))
     # One row per landing day: small enough to broadcast however large the zone is.
     with_plan = dated.join(F.broadcast(plan.select("landed_date", "files_after")), "landed_date")
     bucket = F.pmod(F.xxhash64("line_id"), F.col("files_after"))
-    (
-        with_plan.repartition("landed_date", bucket)
-        .drop("files_after")
-        .write.mode("errorifexists")
-        .partitionBy("landed_date")
-        .parquet(out_path)
-    )
+    days = [row[0] for row in plan.select("landed_date").collect()]
+    TB.replace_partitions(with_plan.repartition("landed_date", bucket).drop("files_after"), path, "landed_date", days)
+    plan.unpersist()
 
 
 def read_compacted(spark: SparkSession, path: str) -> DataFrame:

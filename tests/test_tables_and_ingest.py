@@ -289,7 +289,11 @@ def test_compaction_keeps_every_line_in_fewer_files_per_day(spark):
     rows = [(i, f"landing/2025-10-01/f{i % 5}.json", t, record(city=f"C{i}")) for i in range(40)]
     lines = spark.createDataFrame(rows, presets.LANDING_LINES_SCHEMA)
     out = TB.new_scratch_dir(spark, "compact-test")
+    other = spark.createDataFrame([(99, "landing/2025-10-02/f.json", t + dt.timedelta(days=1), record(city="Next day"))], lines.schema)
+    L.store_by_day(lines.repartition(8).unionByName(other), out)
+    assert TB.count_data_files(spark, f"{out}/landed_date=2025-10-01") > 4
     L.bronze_compaction(lines, out)
+    rows += other.collect()
     back = L.read_compacted(spark, out)
     assert sorted((r["line_id"], r["line"]) for r in back.collect()) == sorted((r[0], r[3]) for r in rows)
     assert TB.count_data_files(spark, f"{out}/landed_date=2025-10-01") < 5
