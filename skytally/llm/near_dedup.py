@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.components import components
@@ -24,7 +24,7 @@ MISS = 1e-6
 SMALL = 24
 #: Bands in which large buckets compare their sets with a leader.
 LEADER_BANDS = 3
-#: Sets of a crowd whose common shingles make its centre; the centre decides speed, not results.
+#: About so many sets of a crowd give its centre, the shingles most of them hold; it decides speed, not results.
 CENTRE_SETS = 60
 
 #: Sets compared with their centre at once.
@@ -216,8 +216,10 @@ def _crowd_links(sets: DataFrame, large: DataFrame, links: DataFrame, percent: i
     first few when both lists are in one order. This finds them without comparing the crowd's pairs.
     """
     crowds = components(large.select("id", "leader").distinct(), "id", "leader").select(F.col("node").alias("id"), F.col("component").alias("crowd"))
+    crowds = settle(crowds)
     crowded = settle(sets.join(crowds, "id"))
-    some = crowded.withColumn("place", F.row_number().over(Window.partitionBy("crowd").orderBy(F.xxhash64("id")))).filter(F.col("place") <= CENTRE_SETS)
+    drawn = F.pmod(F.xxhash64("id"), F.col("count")) < CENTRE_SETS
+    some = settle(crowded.join(crowds.join(crowds.groupBy("crowd").count(), "crowd").filter(drawn).select("id"), "id", "left_semi"))
     sizes = some.groupBy("crowd").agg(F.count(F.lit(1)).alias("sets"))
     centres = (
         some.select("crowd", F.explode("shingles").alias("s")).groupBy("crowd", "s").count().join(sizes, "crowd")
