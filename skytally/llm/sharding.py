@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 #: Seed of the hash that spreads a shard's rows over numbering buckets.
 BUCKET_SEED = 7919
@@ -32,7 +33,13 @@ def rendezvous_scores(key: Column, weights: Sequence[float]) -> Column:
 
 
 def assign_shards(
-    df: DataFrame, key: str, weights: Sequence[float], *, new_weight: float = 1.0, rows_per_bucket: int = 20_000
+    df: DataFrame,
+    key: str,
+    weights: Sequence[float],
+    *,
+    new_weight: float = 1.0,
+    rows_per_bucket: int = 20_000,
+    bytes_per_bucket: int = 8 << 20,
 ) -> DataFrame:
     """Add `shard`, `slot` and `grown_shard` to every row of `df`.
 
@@ -43,8 +50,9 @@ def assign_shards(
 
     Columns of `df` with one of these three names are replaced; the key may not be one of them.
 
-    Slots are numbered in buckets of about `rows_per_bucket` rows and shifted by the sizes of the
-    buckets before, so no task holds a whole shard.
+    Slots are numbered in buckets of about `rows_per_bucket` rows or `bytes_per_bucket` bytes of text,
+    whichever is less, and shifted by the sizes of the buckets before. Whole rows decide the bucket, so
+    no task holds a whole shard or all rows of a frequent key.
     """
     df = df.drop("shard", "slot", "grown_shard")
     n = len(weights)
@@ -54,8 +62,10 @@ def assign_shards(
         .withColumn("grown_shard", F.array_min("_costs")["shard"])
         .drop("_costs")
     )
-    buckets = max(1, math.ceil(df.count() / (n * rows_per_bucket)))
-    placed = scored.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key), F.lit(BUCKET_SEED)), F.lit(buckets)))
+    long = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if isinstance(f.dataType, (StringType, BinaryType))]
+    rows, size = df.agg(F.count(F.lit(1)), F.sum(sum(long, F.lit(0).cast("long")))).first()
+    buckets = max(1, math.ceil(rows / (n * rows_per_bucket)), math.ceil((size or 0) / (n * bytes_per_bucket)))
+    placed = scored.withColumn("_bucket", F.pmod(F.xxhash64(*df.columns, F.lit(BUCKET_SEED)), F.lit(buckets)))
     starts = (
         placed.groupBy("shard", "_bucket")
         .agg(F.count(F.lit(1)).alias("_rows"))

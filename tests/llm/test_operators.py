@@ -138,6 +138,19 @@ def test_shards_move_only_into_the_new_one(spark):
     assert 0.45 < len(slots[2]) / 6000 < 0.55
 
 
+def test_long_rows_and_a_frequent_key_get_gapless_slots(spark):
+    """A third of the rows share one key, some have none, and the bound on bytes cuts each shard many times."""
+    key = F.when(F.col("n") % 3 == 0, 7).when(F.col("n") % 50 != 1, F.col("n"))
+    df = spark.range(900).withColumnRenamed("id", "n").select(key.alias("key"), "n", F.repeat(F.lit("x"), (F.col("n") % 7 * 100).cast("int")).alias("text"))
+    rows = sharding.assign_shards(df, "key", [1.0, 1.0], bytes_per_bucket=5000).collect()
+    assert sorted(r.n for r in rows) == list(range(900))
+    assert len({r.shard for r in rows if r.key == 7}) == 1 and len({r.shard for r in rows if r.key is None}) == 1
+    for shard in range(2):
+        slots = sorted(r.slot for r in rows if r.shard == shard)
+        assert slots == list(range(len(slots)))
+    assert sharding.assign_shards(df.filter("n < 0"), "key", [1.0, 1.0]).count() == 0
+
+
 def test_documents_reach_their_shards_with_their_texts(spark, sf0001, monkeypatch):
     placed = []
     assign = sharding.assign_shards
