@@ -259,6 +259,7 @@ class _Evaluation:
             else:
                 raise ValueError(f"unknown check {r.check!r}")
             self.results.append((r, res))
+        self.aggregates = aggs
         self.totals = df.agg(*aggs)
 
     def rule_rows(self, check: str) -> DataFrame:
@@ -381,6 +382,19 @@ def quality_report(df: DataFrame, rule_set: RuleSet, as_of: str) -> DataFrame:
     return ev.totals.select(F.inline(F.array(*ev.report_structs(None))))
 
 
+def partial_totals(df: DataFrame, rule_set: RuleSet, by: str) -> DataFrame:
+    """What a report needs of each part of a table: one row per value of the column `by`."""
+    return df.groupBy(by).agg(*evaluate(df, rule_set.rules, "1970-01-01T00:00:00Z").aggregates)
+
+
+def report_from_totals(parts: DataFrame, df: DataFrame, rule_set: RuleSet, as_of: str) -> DataFrame:
+    """The report over a table whose parts were summed up by `partial_totals`; of `df`, only the schema is used."""
+    ev = evaluate(df, rule_set.rules, as_of)
+    merged = [F.max(c) if c.startswith("_f") else F.coalesce(F.sum(c), F.lit(0).cast("bigint")) for c in ev.totals.columns]
+    ev.totals = parts.agg(*(m.alias(c) for m, c in zip(merged, ev.totals.columns, strict=True)))
+    return ev.totals.select(F.inline(F.array(*ev.report_structs(None))))
+
+
 def rule_table_report(df: DataFrame, rule_sets: Sequence[RuleSet], as_of: str) -> DataFrame:
     """The five-row report of every rule set, all evaluated in one scan of the data."""
     all_rules = [r for rs in rule_sets for r in rs.rules]

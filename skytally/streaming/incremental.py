@@ -34,6 +34,7 @@ from ..operators import refine as R
 from ..operators import summarize as S
 from ..plans import batch as B
 from ..sources import tables as TB
+from . import day_totals
 
 BatchFunction = Callable[[DataFrame, int], None]
 
@@ -88,12 +89,16 @@ class IncrementalRefresh:
             B.refresh_gold_days(rows.sparkSession, rows, self.silver_path, self.gold_path, fmt=self.fmt)
 
     def report(self, spark: SparkSession, batch_id: int) -> None:
-        """Step 4: the report over all of Silver, stored under the batch id (replaced on redo)."""
+        """Step 4: the report over all of Silver, stored under the batch id (replaced on redo).
+
+        Only the days changed since the last report are read; the totals of the others lie beside the reports.
+        """
         if self.rules is None or self.reports_path is None:
             return
         TB.finish_replacement(spark, self.reports_path)
         silver = TB.read_silver(spark, self.silver_path, fmt=self.fmt)
-        rep = Q.quality_report(silver, self.rules, self.as_of or _now())
+        totals = self.reports_path.rstrip("/") + "-day-totals"
+        rep = day_totals.quality_report(silver, self.rules, self.as_of or _now(), totals, fmt=self.fmt)
         rows = rep.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*")
         TB.replace_partitions(rows, self.reports_path, "batch_id", [batch_id], fmt=self.fmt)
 

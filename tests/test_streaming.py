@@ -9,11 +9,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from skytally.functions import presets
 from skytally.operators import diagnostics as D
 from skytally.operators import quality as Q
 from skytally.operators import refine as R
 from skytally.plans import jobs
 from skytally.sources import tables as TB
+from skytally.streaming import day_totals
 from skytally.streaming import incremental as INC
 from skytally.streaming import jobs as SJ
 from skytally.streaming import replay
@@ -95,3 +97,40 @@ def test_served_conditions_ignore_late_and_repeated_lines(spark):
             assert {r["city"]: r["temperature_c"] for r in found} == shown and len(found) == len(shown)
     hot = {r["city"]: (r["aqi_category"], r["extreme_weather_flag"]) for r in found}["B"]
     assert hot == ("Very Unhealthy", True)
+
+
+def test_reports_from_day_totals_read_changed_days_only(spark, monkeypatch):
+    """Days are appended to, replaced and left alone, and the rules change; each report equals a full one."""
+    path, totals = TB.new_scratch_dir(spark, "silver"), TB.new_scratch_dir(spark, "totals")
+    days = [T0.date() + dt.timedelta(days=n) for n in range(3)] + [None]
+    counted, count = [], Q.partial_totals
+
+    def watched(df, *args):
+        counted.append({r[0] for r in df.select("ingestion_date").distinct().collect()})
+        return count(df, *args)
+
+    monkeypatch.setattr(Q, "partial_totals", watched)
+
+    def silver(day, **fields):
+        row = {"city": "A", "country": "NO", "ingested_at": T0, "temperature_c": 1.0, "ingestion_date": day} | fields
+        return spark.createDataFrame([tuple(row.get(f.name) for f in presets.SILVER_SCHEMA)], presets.SILVER_SCHEMA)
+
+    def check(read, rules=Q.SILVER_DEFAULT):
+        counted.clear()
+        stored = TB.read_silver(spark, path)
+        found = day_totals.quality_report(stored, rules, jobs.RUN_CLOCK, totals)
+        assert rows(found) == rows(Q.quality_report(stored, rules, jobs.RUN_CLOCK))
+        assert set().union(*counted) == read
+
+    check(set())
+    for n, day in enumerate(days):
+        TB.write_silver(silver(day, temperature_c=99.0 if n == 1 else 1.0, country=None if n == 2 else "NO"), path)
+        check({day})
+    check(set())
+    TB.write_silver(silver(days[0], ingested_at=T0 + dt.timedelta(days=9)), path)
+    check({days[0]})
+    TB.replace_partitions(silver(days[1]), path, "ingestion_date", [days[1]])
+    check({days[1]})
+    TB.replace_partitions(silver(days[2]).limit(0), path, "ingestion_date", [days[2]])
+    check(set())
+    check({days[0], days[1], None}, Q.RuleSet("short", Q.SILVER_DEFAULT.rules[:6]))
