@@ -7,6 +7,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,8 @@ TEXTS = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote figcaption".split())
 PLACES = frozenset("section box block area list wrapper wrap container bar panel inner outer buttons links top bottom".split())
 #: Those of them that can outgrow the article or hold articles of their own.
 FIRM = frozenset("nav aside footer header menu search comment comments reply replies disqus related recommended".split())
+#: So many links in a row with nothing but separators between them are a menu.
+MENU_LINKS = 3
 #: Elements that the start of another one ends, up to the given containers.
 _ENDED_BY = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
              "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
@@ -53,6 +56,7 @@ _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>|[^<]++|<""", re.S
 )
 _MARKS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_WORD = re.compile(r"\w")
 _PUNCTUATION = re.compile(r"""[.,;:!?…。，、！？；：]""")
 
 #: Weights that smooth the ratios of neighbouring blocks.
@@ -94,23 +98,29 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
 
     Open tags are closed as browsers do: a block ends an open paragraph, a list item the one before.
     A hidden element without an end tag ends with the block around it, or where an article begins.
+    Rows of bare links without punctuation are menus, whatever their names, on a page that holds more than those.
     """
     found: list[tuple[tuple[str, ...], tuple[Aside, ...], str]] = []
+    links: list[int] = []  # of each block found, if it holds nothing else
     stack: list[tuple[str, tuple[Aside, ...]]] = []  # tag, and the asides that it is or lies in
     hidden: list[tuple[str, int]] = []  # tag, and the number of blocks around it
     page = Aside(False)
     text: list[str] = []
+    in_link, counted, linked, plain = False, False, 0, False  # link open and counted, links in this block, words outside them
     at = 0
 
     def flush() -> None:
+        nonlocal linked, plain
         if text:
             if whole := " ".join(unescape("".join(text)).split()):
                 around = stack[-1][1] if stack else ()
                 found.append((tuple(t for t, _ in stack), around, whole))
+                links.append(0 if plain or _PUNCTUATION.search(whole) else linked)
                 if _PUNCTUATION.search(whole):
                     for each in (page, *around):
                         each.running += len(whole)
             text.clear()
+        linked, plain = 0, False
 
     def close(depth: int) -> None:
         del stack[depth:]
@@ -123,8 +133,15 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
         if tag is None:
             if not hidden and (match[0] == "<" or match[0][0] != "<"):
                 text.append(match[0])
+                if not in_link:
+                    plain = plain or _WORD.search(unescape(match[0])) is not None
+                elif not match[0].isspace():
+                    linked += not counted
+                    counted = True
             continue
         tag = tag.lower()
+        if tag == "a":
+            in_link, counted = not end, False
         if not end and tag in RAW:
             ending = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
             at = ending.end() if ending else len(html)
@@ -165,7 +182,27 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
             aside = _aside(tag, attributes, tuple(t for t, _ in stack))
             stack.append((tag, (*around, aside) if aside else around))
     flush()
-    return [(path, text) for path, around, text in found if "head" not in path and all(a.holds_article(page) for a in around)]
+    menus = _menus([(path, text) for path, _, text in found], links)
+    return [
+        (path, text)
+        for (path, around, text), menu in zip(found, menus, strict=True)
+        if not menu and "head" not in path and all(a.holds_article(page) for a in around)
+    ]
+
+
+def _menus(found: list[tuple[tuple[str, ...], str]], links: list[int]) -> list[bool]:
+    """Whether each block belongs to a run of blocks on one path that hold nothing but several links.
+
+    Headings and table cells never do, nor does a list that the text before it announces with a colon.
+    """
+    out: list[bool] = []
+    before = ""
+    for (path, bare), run in groupby(zip(found, links, strict=True), key=lambda b: (b[0][0], b[1] > 0)):
+        held = list(run)
+        menu = bare and sum(n for _, n in held) >= MENU_LINKS and not before.endswith(":") and not (TEXTS | {"td", "th"}) & set(path)
+        out += [menu] * len(held)
+        before = held[-1][0][1]
+    return [False] * len(out) if all(out) else out
 
 
 def _common(root: tuple[str, ...], paths: list[tuple[str, ...]]) -> tuple[str, ...]:
