@@ -12,7 +12,13 @@ from ..plans import jobs as J
 from ..sources import tables as TB
 from . import incremental as INC
 from .live import LiveConditions
-from .replay import lay_out_landing
+from .replay import files_per_slice, lay_out_landing
+
+
+def _replay(spark: SparkSession, lines: DataFrame, process_batch: INC.BatchFunction, zone: str, checkpoint: str) -> None:
+    """Land all lines as files and stream them, about one slice of landing time a batch."""
+    slices = lay_out_landing(spark, lines, zone)
+    INC.run_available(spark, process_batch, zone, checkpoint, max_files_per_trigger=files_per_slice(spark, zone, slices))
 
 
 def _setup(spark: SparkSession, tables_dir: str, **settings) -> tuple[B.TablePaths, INC.IncrementalRefresh, DataFrame, str]:
@@ -95,7 +101,6 @@ def reading_gaps_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def live_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each location's latest reading, served from a stream of landed lines."""
     root = TB.new_scratch_dir(spark, "live")
-    lay_out_landing(spark, J.table(spark, tables_dir, "bronze_lines"), f"{root}/zone")
     live = LiveConditions(f"{root}/served")
-    INC.run_available(spark, live.process_batch, f"{root}/zone", f"{root}/_checkpoint")
+    _replay(spark, J.table(spark, tables_dir, "bronze_lines"), live.process_batch, f"{root}/zone", f"{root}/_checkpoint")
     return live.conditions(spark)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from ..sources import tables as TB
 #: Days of landing time per slice; a file never spans two slices.
 SLICE_DAYS = 14
 #: Lines that a task and a file hold, about.
-LINES_PER_FILE = 50_000
+LINES_PER_FILE = 20_000
 #: Slices start at this instant.
 ANCHOR = "2025-11-15T00:00:00Z"
 #: Keeps the numbers of slices before the anchor positive in file names and times.
@@ -51,3 +52,14 @@ def lay_out_landing(spark: SparkSession, lines: DataFrame, zone: str, *, upto: i
             TB.move(spark, part, target)
             TB.set_modified(spark, target, (1_700_000_000 + (number + _SHIFT) * 10) * 1000 + i)
     return written
+
+
+def files_per_slice(spark: SparkSession, zone: str, slices: Collection[int]) -> int:
+    """Files that these slices of a zone have on average, rounded up: what a stream should take at once.
+
+    So the number of batches follows the time replayed and not the number of lines, and the files of a
+    batch are parsed side by side.
+    """
+    names = tuple(f"slice-{number + _SHIFT:06d}-" for number in slices)
+    files = sum(f.rpartition("/")[2].startswith(names) for f in TB.list_files(spark, zone))
+    return max(1, math.ceil(files / max(1, len(slices))))

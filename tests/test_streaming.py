@@ -134,3 +134,19 @@ def test_reports_from_day_totals_read_changed_days_only(spark, monkeypatch):
     TB.replace_partitions(silver(days[2]).limit(0), path, "ingestion_date", [days[2]])
     check(set())
     check({days[0], days[1], None}, Q.RuleSet("short", Q.SILVER_DEFAULT.rules[:6]))
+
+
+@pytest.mark.parametrize("job", ["live_conditions"])
+def test_streams_take_no_more_batches_for_more_files(spark, sf0001, monkeypatch, job):
+    """Stops each job where its stream would start, and looks at what the stream would take at once."""
+    monkeypatch.setattr(replay, "LINES_PER_FILE", 50)
+    slices = jobs.table(spark, sf0001, "bronze_lines").select(replay.slice_number().alias("n")).distinct().count()
+
+    def stopped(spark, process_batch, zone, checkpoint, *, max_files_per_trigger=1):
+        files = len(TB.list_files(spark, zone))
+        assert files > max_files_per_trigger and math.ceil(files / max_files_per_trigger) <= slices
+        raise InterruptedError
+
+    monkeypatch.setattr(INC, "run_available", stopped)
+    with pytest.raises(InterruptedError):
+        getattr(SJ, job)(spark, sf0001)
