@@ -92,9 +92,8 @@ def streaming_quality_monitor(spark: SparkSession, tables_dir: str) -> DataFrame
 def reading_gaps_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reading gaps maintained from a stream of landed lines, read back at the end."""
     root = TB.new_scratch_dir(spark, "gaps")
-    lay_out_landing(spark, J.table(spark, tables_dir, "bronze_lines"), f"{root}/zone")
     gaps = INC.StreamingGaps(f"{root}/buckets")
-    INC.run_available(spark, gaps.process_batch, f"{root}/zone", f"{root}/_checkpoint")
+    _replay(spark, J.table(spark, tables_dir, "bronze_lines"), gaps.process_batch, f"{root}/zone", f"{root}/_checkpoint")
     return gaps.gaps(spark)
 
 
