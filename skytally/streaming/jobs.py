@@ -74,8 +74,7 @@ def incremental_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_silver_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver after the landed lines were merged batch by batch."""
     paths, refresh, lines, checkpoint = _setup(spark, tables_dir, refresh_gold=False)
-    lay_out_landing(spark, lines, paths.landing + "/zone")
-    INC.run_available(spark, refresh.process_batch, paths.landing + "/zone", checkpoint)
+    _replay(spark, lines, refresh.process_batch, paths.landing + "/zone", checkpoint)
     return TB.read_silver(spark, paths.silver)
 
 
