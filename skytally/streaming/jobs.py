@@ -42,9 +42,9 @@ def run_with_restarts(spark: SparkSession, tables_dir: str) -> tuple[B.TablePath
     """Stop once what landed up to the anchor is committed, fail inside a later batch, and restart twice."""
     paths, refresh, lines, checkpoint = _setup(spark, tables_dir)
     zone = paths.landing + "/zone"
-    last = max(lay_out_landing(spark, lines, zone, upto=-1))
-    INC.run_available(spark, refresh.process_batch, zone, checkpoint)
-    last = max(lay_out_landing(spark, lines, zone, after=last, upto=last + 3), default=last)
+    first = lay_out_landing(spark, lines, zone, upto=-1)
+    INC.run_available(spark, refresh.process_batch, zone, checkpoint, max_files_per_trigger=files_per_slice(spark, zone, first))
+    second = lay_out_landing(spark, lines, zone, after=max(first), upto=max(first) + 3)
     begun = []
 
     def failing(batch: DataFrame, batch_id: int) -> None:
@@ -55,12 +55,12 @@ def run_with_restarts(spark: SparkSession, tables_dir: str) -> tuple[B.TablePath
         refresh.process_batch(batch, batch_id)
 
     try:
-        INC.run_available(spark, failing, zone, checkpoint)
+        INC.run_available(spark, failing, zone, checkpoint, max_files_per_trigger=files_per_slice(spark, zone, second))
     except StreamingQueryException as stop:
         if _STOPPED not in str(stop):
             raise
-    lay_out_landing(spark, lines, zone, after=last)
-    INC.run_available(spark, refresh.process_batch, zone, checkpoint)
+    rest = second + lay_out_landing(spark, lines, zone, after=max(first + second))
+    INC.run_available(spark, refresh.process_batch, zone, checkpoint, max_files_per_trigger=files_per_slice(spark, zone, rest))
     return paths, refresh
 
 

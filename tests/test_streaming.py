@@ -136,7 +136,7 @@ def test_reports_from_day_totals_read_changed_days_only(spark, monkeypatch):
     check({days[0], days[1], None}, Q.RuleSet("short", Q.SILVER_DEFAULT.rules[:6]))
 
 
-@pytest.mark.parametrize("job", ["live_conditions", "reading_gaps_stream", "streaming_silver_merge", "incremental_refresh", "streaming_quality_monitor"])
+@pytest.mark.parametrize("job", ["live_conditions", "reading_gaps_stream", "streaming_silver_merge", "incremental_refresh", "streaming_quality_monitor", "incremental_restart"])
 def test_streams_take_no_more_batches_for_more_files(spark, sf0001, monkeypatch, job):
     """Stops each job where its stream would start, and looks at what the stream would take at once."""
     monkeypatch.setattr(replay, "LINES_PER_FILE", 50)
