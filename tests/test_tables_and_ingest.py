@@ -311,6 +311,21 @@ def test_compaction_keeps_every_line_in_fewer_files_per_day(spark):
     assert TB.count_data_files(spark, f"{out}/landed_date=2025-10-01") < 5
 
 
+def test_compaction_gives_each_file_of_a_large_day_its_own_task(spark):
+    t = dt.datetime(2025, 10, 1, 8, tzinfo=UTC)
+    rows = [(i, f"landing/f{i}.json", t + dt.timedelta(days=i % 20 // 19), f"{i:01000d}") for i in range(2000)]
+    lines = spark.createDataFrame(rows, presets.LANDING_LINES_SCHEMA)
+    dealt = L.deal_to_files(lines, L.compaction_plan(lines, 100_000), 50_000)
+    assert sorted(dealt.collect()) == sorted(lines.collect())
+    held = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(held) == 20 and max(held) < 150
+    out = TB.new_scratch_dir(spark, "compact-large")
+    L.store_by_day(lines, out)
+    L.bronze_compaction(lines, out, 100_000)
+    assert [TB.count_data_files(spark, f"{out}/landed_date=2025-10-0{d}") for d in (1, 2)] == [19, 1]
+    assert L.read_compacted(spark, out).count() == 2000
+
+
 def test_hourly_cycle_takes_over_lines_landed_earlier(spark, sf0001, monkeypatch):
     paths = B.TablePaths.fresh(spark)
     monkeypatch.setattr(B.TablePaths, "fresh", staticmethod(lambda spark: paths))
