@@ -35,6 +35,12 @@ _A = _draw.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np
 _B = _draw.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; for 64-bit hashes a plain sort is faster than `np.unique`."""
+    found = np.sort(values)
+    return found[np.concatenate(([True], found[1:] != found[:-1]))]
+
+
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """Sorted distinct hashes of each text's runs of `words` words, A-Z lower-cased; of a shorter text, its whole."""
     hashed = HashedWords(pc.ascii_lower(texts))
@@ -42,7 +48,7 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     runs = hashed.runs(starts, starts + words)
     for a, b in zip(hashed.edges[:-1], hashed.edges[1:], strict=True):
         if b - a >= words:
-            yield np.unique(runs[a : b - words + 1])
+            yield _distinct(runs[a : b - words + 1])
         else:
             yield hashed.runs(np.array([a]), np.array([b])) if b > a else runs[:0]
 
@@ -51,8 +57,10 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     """Least value of the set under each of the hash functions."""
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     least = np.full(len(_A), np.uint32(0xFFFFFFFF))
-    for i in range(0, len(short), 4096):
-        least = np.minimum(least, (np.multiply.outer(short[i : i + 4096], _A) + _B).min(axis=0))
+    for i in range(0, len(short), 1024):  # small enough for a processor's cache
+        values = np.multiply.outer(_A, short[i : i + 1024])
+        values += _B[:, None]
+        np.minimum(least, values.min(axis=1), out=least)
     return least
 
 

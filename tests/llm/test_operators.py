@@ -298,3 +298,15 @@ def test_quality_learns_without_negative_labels():
     assert abs(model.prior - 0.8) < 0.1
     scores = quality.scores(pa.array(good[800:] + poor[100:]), model)
     assert ((scores >= 0.5) == (np.arange(200) < 100)).mean() >= 0.95
+
+
+def test_shingle_sets_and_signatures_equal_their_plain_definition():
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices("abcdefgh", k=n)) for n in (0, 1, 4, 5, 6, 400, 3000)]
+    for text, found in zip(texts, near_dedup.shingle_sets(pa.array(texts), 5), strict=True):
+        words = text.split()
+        assert len(found) == len({tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} - {()})
+        assert (found[1:] > found[:-1]).all()
+        short = [int(x) >> 32 for x in found]
+        plain = [min(((x * int(a) + int(b)) % 2**32 for x in short), default=2**32 - 1) for a, b in zip(near_dedup._A, near_dedup._B, strict=True)]
+        assert near_dedup.signature(found).tolist() == plain
